@@ -1,4 +1,141 @@
 """Reference SQL (DuckDB dialect) for queries that plain SQL over the input
-tables can state; tests compare each query with its SQL."""
+tables can state.  Each statement reads the input tables as views under
+their own names; tests compare every query listed here with its SQL."""
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+# Newest logged backtest summary.
+LATEST_MODEL_METRICS_SQL = """
+SELECT metric_id, created_at, run_id, n_folds, mean_auc, mean_precision, mean_recall
+FROM backtest_log ORDER BY created_at DESC, metric_id DESC LIMIT 1
+"""
+
+# Newest logged signal, or a WAIT default for an empty log.
+LATEST_SIGNAL_SQL = """
+SELECT * FROM (SELECT signal, probability, threshold, features, created_at
+               FROM signal_log ORDER BY created_at DESC, signal_id DESC LIMIT 1)
+UNION ALL
+SELECT 'WAIT', CAST(0.0 AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS VARCHAR), CAST(NULL AS TIMESTAMPTZ)
+WHERE NOT EXISTS (SELECT 1 FROM signal_log)
+"""
+
+# Logged signals re-derived at threshold 0.65.
+SIGNAL_RULE_SQL = """
+SELECT signal_id, round_even(probability, 4) AS probability, CAST(0.65 AS DOUBLE) AS threshold,
+       CASE WHEN probability >= 0.65 THEN 'BUY' ELSE 'WAIT' END AS signal,
+       signal AS logged_signal,
+       signal = CASE WHEN probability >= 0.65 THEN 'BUY' ELSE 'WAIT' END AS agrees
+FROM signal_log WHERE probability IS NOT NULL
+"""
+
+# One row per logged signal content, the smallest id.
+DEDUP_SIGNAL_LOG_SQL = """
+SELECT signal_id, created_at, signal, probability, threshold, features FROM (
+  SELECT *, row_number() OVER (PARTITION BY created_at, signal, probability, threshold, features
+                               ORDER BY signal_id) AS rn
+  FROM signal_log) WHERE rn = 1
+"""
+
+# Rows where the signal turns to BUY.
+BUY_SIGNAL_ALERTS_SQL = """
+SELECT signal_id, created_at, probability,
+       CAST(floor(coalesce(probability, 0.0) * 100 + 0.5) AS INTEGER) AS confidence_pct
+FROM (SELECT *, lag(signal) OVER (ORDER BY created_at, signal_id) AS prev FROM signal_log)
+WHERE signal = 'BUY' AND (prev IS NULL OR prev <> 'BUY')
+"""
+
+# Rows breaking each serving rule.
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'published_prices' AS table_name, 'not_null' AS rule,
+       CAST(count(*) FILTER (WHERE region IS NULL OR grade IS NULL OR price_usd IS NULL OR ingested_at IS NULL)
+            AS BIGINT) AS violations FROM published_prices
+UNION ALL
+SELECT 'published_prices', 'grade_allowed',
+       CAST(count(*) FILTER (WHERE grade IS NOT NULL AND grade NOT IN ('regular', 'midgrade', 'premium')) AS BIGINT)
+FROM published_prices
+UNION ALL
+SELECT 'published_prices', 'unique_series_period', CAST(coalesce(sum(n), 0) AS BIGINT) FROM (
+  SELECT count(*) AS n FROM published_prices WHERE period IS NOT NULL GROUP BY series, period HAVING count(*) > 1)
+UNION ALL
+SELECT 'signal_log', 'not_null',
+       CAST(count(*) FILTER (WHERE created_at IS NULL OR signal IS NULL OR probability IS NULL OR threshold IS NULL)
+            AS BIGINT) FROM signal_log
+UNION ALL
+SELECT 'signal_log', 'signal_allowed',
+       CAST(count(*) FILTER (WHERE signal IS NOT NULL AND signal NOT IN ('BUY', 'WAIT')) AS BIGINT) FROM signal_log
+UNION ALL
+SELECT 'signal_log', 'probability_range',
+       CAST(count(*) FILTER (WHERE probability < 0 OR probability > 1 OR isnan(probability)) AS BIGINT)
+FROM signal_log
+"""
+
+# Highest price per grade and week of the gulf-coast region.
+PRICE_PIVOT_SQL = """
+SELECT period,
+       max(price_usd) FILTER (WHERE grade = 'regular') AS regular,
+       max(price_usd) FILTER (WHERE grade = 'midgrade') AS midgrade,
+       max(price_usd) FILTER (WHERE grade = 'premium') AS premium
+FROM published_prices WHERE region = 'gulf-coast' AND period IS NOT NULL GROUP BY period
+"""
+
+# Weeks of gulf-coast prices and the newest one.
+PRICE_COVERAGE_SQL = """
+SELECT CAST(count(DISTINCT period) AS BIGINT) AS n_periods, max(period) AS latest_period
+FROM published_prices WHERE region = 'gulf-coast'
+"""
+
+# Newest published price of every region and grade.
+LATEST_PRICE_PER_GRADE_SQL = """
+SELECT region, grade, period, price_usd, series FROM (
+  SELECT *, row_number() OVER (PARTITION BY region, grade
+                               ORDER BY period DESC, ingested_at DESC, price_row_id ASC) AS rn
+  FROM published_prices WHERE period IS NOT NULL) WHERE rn = 1
+"""
+
+# First nine published rows by period descending (nulls first).
+LATEST_PRICES_TOP_K_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY period DESC NULLS FIRST, ingested_at DESC, price_row_id ASC) AS INTEGER)
+         AS rank, period, price_usd, grade, region, series
+FROM published_prices
+ORDER BY period DESC NULLS FIRST, ingested_at DESC, price_row_id ASC LIMIT 9
+"""
+
+# Regular gulf-coast prices of the 90 days before the newest published week.
+PRICE_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY period, price_row_id) AS INTEGER) AS seq, period, price_usd, grade, region
+FROM published_prices
+WHERE region = 'gulf-coast' AND grade = 'regular' AND period IS NOT NULL
+  AND period >= (SELECT max(period) FROM published_prices) - INTERVAL 90 DAY
+"""
+
+# Storm of the nearest header at or above each best-track line.
+HEADER_FILL_FORWARD_SQL = """
+WITH fields AS (
+  SELECT file_name, line_no,
+         list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS f
+  FROM track_lines),
+flagged AS (
+  SELECT file_name, line_no, f,
+         len(f) >= 3 AND substr(f[1], 1, 2) IN ('AL', 'EP', 'CP') AS is_header FROM fields)
+SELECT file_name, line_no, is_header,
+       last_value(CASE WHEN is_header THEN f[1] END IGNORE NULLS)
+         OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS storm_id,
+       last_value(CASE WHEN is_header THEN CASE WHEN f[2] = '' THEN 'UNNAMED' ELSE f[2] END END IGNORE NULLS)
+         OVER (PARTITION BY file_name ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS storm_name
+FROM flagged
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "latest_model_metrics": LATEST_MODEL_METRICS_SQL,
+    "latest_signal": LATEST_SIGNAL_SQL,
+    "signal_rule": SIGNAL_RULE_SQL,
+    "dedup_by_key": DEDUP_SIGNAL_LOG_SQL,
+    "buy_signal_alerts": BUY_SIGNAL_ALERTS_SQL,
+    "constraint_violations": CONSTRAINT_VIOLATIONS_SQL,
+    "price_pivot": PRICE_PIVOT_SQL,
+    "price_coverage": PRICE_COVERAGE_SQL,
+    "latest_price_per_grade": LATEST_PRICE_PER_GRADE_SQL,
+    "latest_prices_top_k": LATEST_PRICES_TOP_K_SQL,
+    "price_history": PRICE_HISTORY_SQL,
+    "header_fill_forward": HEADER_FILL_FORWARD_SQL,
+}

@@ -1,0 +1,82 @@
+"""Parsing, cleaning and the gold features against the plain-Python model."""
+
+import math
+import os
+
+import pytest
+
+from galecast.plans import queries
+from galecast.plans.stages import DEFAULT_AS_OF, Inputs
+from tests import plain_model as pm
+from tests.conftest import normalize
+
+FOLDERS = ["sf0.001", "odd"]
+AS_OF = DEFAULT_AS_OF.replace(tzinfo=None)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_advisory_parse_and_rejects(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    rows, rejects = pm.parse_feeds(pm.read(folder, "advisory_feeds"))
+    cols = ["feed_id", "storm_id", "storm_name", "status", "pub_date", "lat", "lon", "wind_speed_kt", "ingested_at"]
+    got = sorted(tuple(normalize(v) for v in r) for r in queries.advisory_feed_parse(spark, folder).select(*cols).collect())
+    want = sorted(tuple(normalize(r[c]) for c in cols) for r in rows)
+    assert got == want
+    got_rej = sorted((r.feed_id, r.reason) for r in queries.feed_quarantine(spark, folder).collect())
+    assert got_rej == sorted(rejects)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_best_track_parse(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    want = pm.parse_tracks(pm.read(folder, "track_lines"), AS_OF)
+    cols = ["file_name", "line_no", "storm_id", "storm_name", "status", "pub_date", "lat", "lon", "wind_speed_kt"]
+    got = sorted(tuple(r) for r in queries.best_track_parse(spark, folder).select(*cols).collect())
+    assert got == sorted(tuple(r[c] for c in cols) for r in want)
+
+
+def test_header_fill_is_split_independent(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    from galecast.sources import best_track
+    lines = Inputs(spark, folder).table("track_lines")
+    big = best_track.track_rows(lines, AS_OF).collect()
+    tiny_blocks = best_track.track_rows(lines.repartition(7), AS_OF, block_lines=5).collect()
+    assert sorted(big) == sorted(tiny_blocks)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_price_parse(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    want = pm.parse_prices(pm.read(folder, "price_payloads"), pm.read(folder, "price_series"))
+    cols = ["payload_id", "period", "series", "region", "grade", "price_usd", "source_url", "ingested_at"]
+    got = sorted((tuple(normalize(v) for v in r) for r in queries.price_payload_parse(spark, folder).select(*cols).collect()),
+                 key=str)
+    assert got == sorted((tuple(normalize(r[c]) for c in cols) for r in want), key=str)
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_clean_tables(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    adv = pm.clean_advisories(pm.parse_feeds(pm.read(folder, "advisory_feeds"))[0])
+    got = {(r.storm_id, normalize(r.pub_date)): (r.feed_id, r.lat, r.lon, r.wind_speed_kt)
+           for r in queries.clean_advisories(spark, folder).collect()}
+    assert got == {(r["storm_id"], r["pub_date"]): (r["feed_id"], r["lat"], r["lon"], r["wind_speed_kt"]) for r in adv}
+    fac = pm.clean_facilities(pm.read(folder, "facilities"))
+    got_f = {r.refinery_id: (r.name, r.capacity_bpd) for r in queries.clean_facilities(spark, folder).collect()}
+    assert got_f == {r["refinery_id"]: (r["name"], r["capacity_bpd"]) for r in fac}
+
+
+@pytest.mark.parametrize("folder_name", FOLDERS)
+def test_gold_features_match_model(spark, data_dir, folder_name):
+    folder = os.path.join(data_dir, folder_name)
+    want = pm.gold(folder, AS_OF)
+    got = queries.gold_features(spark, folder).collect()
+    assert len(got) == len(want)
+    for r in got:
+        w = want[(r.series, r.period)]
+        for c, v in w.items():
+            g = r[c]
+            if v is None or g is None:
+                assert v is None and g is None, (r.series, r.period, c)
+            else:
+                assert math.isclose(g, v, rel_tol=1e-9, abs_tol=1e-9), (r.series, r.period, c, g, v)
