@@ -23,6 +23,7 @@ def build_session(master: str = "local[*]", app_name: str = "galecast",
     """Build (or get) a session with the job settings; for local use and tests."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
