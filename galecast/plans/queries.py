@@ -599,3 +599,66 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking the serving tables' rules, per rule."""
     inp = Inputs(spark, folder)
     return serving.constraint_violations(inp.published_prices, inp.table("signal_log"))
+
+
+# -- streams ----------------------------------------------------------------------------
+def _landed(folder: str, name: str) -> str:
+    """Glob of the landed files of one input table (a stream source path)."""
+    return f"{folder.rstrip('/')}/{name}.parquet*"
+
+
+def stream_advisory_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest of landed advisory documents into the raw table."""
+    from galecast.streaming import jobs as sj
+    Inputs(spark, folder)
+    return sj.stream_advisory_ingest(spark, _landed(folder, "advisory_feeds"),
+                                     Lake.for_run(spark, "stream_advisory_ingest"))
+
+
+def stream_price_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest of landed price responses into the raw table."""
+    from galecast.streaming import jobs as sj
+    inp = Inputs(spark, folder)
+    return sj.stream_price_ingest(spark, _landed(folder, "price_payloads"), inp.table("price_series"),
+                                  Lake.for_run(spark, "stream_price_ingest"))
+
+
+def stream_price_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series week once from overlapping price polls, earliest ingest wins."""
+    from galecast.streaming import jobs as sj
+    inp = Inputs(spark, folder)
+    return sj.stream_price_dedup(spark, _landed(folder, "price_payloads"), inp.table("price_series"),
+                                 Lake.for_run(spark, "stream_price_dedup"))
+
+
+def stream_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Storm snapshot kept current on each poll."""
+    from galecast.streaming import jobs as sj
+    Inputs(spark, folder)
+    return sj.stream_snapshot_upsert(spark, _landed(folder, "advisory_feeds"),
+                                     Lake.for_run(spark, "stream_snapshot_upsert"))
+
+
+def stream_gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Feature rebuild (and signal) only for polls that hold a real advisory."""
+    from galecast.streaming import jobs as sj
+    inp = Inputs(spark, folder)
+    path = _model_path(spark, folder)
+    return sj.stream_gated_refresh(spark, _landed(folder, "advisory_feeds"), inp,
+                                   Lake.for_run(spark, "stream_gated_refresh"),
+                                   model_path=path if jobs.model_available(spark, path) else None)
+
+
+def stream_weekly_storm_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly storm summary maintained over streamed advisories."""
+    from galecast.streaming import jobs as sj
+    Inputs(spark, folder)
+    return sj.stream_weekly_storm_summary(spark, _landed(folder, "advisory_feeds"),
+                                          Lake.for_run(spark, "stream_weekly_storm_summary"))
+
+
+def stream_buy_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """BUY alerts raised as logged signals stream in."""
+    from galecast.streaming import jobs as sj
+    Inputs(spark, folder)
+    return sj.stream_buy_alerts(spark, _landed(folder, "signal_log"), Lake.for_run(spark, "stream_buy_alerts"))

@@ -41,3 +41,18 @@ RAW_FACILITY_SCHEMA = StructType(
 FEED_REJECT_SCHEMA = StructType([
     StructField("feed_id", LongType()), StructField("feed_name", StringType()),
     StructField("fetched_at", TimestampType()), StructField("reason", StringType())])
+
+
+_SIMPLE_TYPES = {"string": StringType(), "double": DoubleType(), "float": FloatType(), "bigint": LongType(),
+                 "timestamp": TimestampType()}
+
+
+def flat_schema(columns: str) -> StructType:
+    """Schema of flat columns written ``name type, name type`` (simple types)."""
+    from pyspark.sql.types import BooleanType, DateType, IntegerType
+    types = {**_SIMPLE_TYPES, "int": IntegerType(), "date": DateType(), "boolean": BooleanType()}
+    fields = []
+    for part in columns.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, types[type_name]))
+    return StructType(fields)
