@@ -1,9 +1,12 @@
-"""Lazy stage builders over one folder of landed input tables.
-
-``Inputs`` reads the landed tables of a folder; each method returns the
-DataFrame of one pipeline stage (bronze, silver, storm points, gold) as a
-lazy plan, so a job that needs several stages shares one logical plan and
-Catalyst prunes what it does not use.
+"""Stage builders over one folder of landed input tables.
+
+``Inputs`` reads the landed tables of a folder and returns the DataFrame of
+each pipeline stage.  Bronze stages are lazy plans.  Silver stages (and the
+storm point set) are written once to a stage lake under the cluster's shared
+folder and read back: the gold plan uses the storm points and the facilities
+in several branches, and without a written stage every branch would parse
+the XML and text payloads again.  Writing also cuts the lineage, so a lost
+executor never forces a re-parse of the raw payloads.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from galecast.lake import Lake
 from galecast.operators import clean, features
 from galecast.session import apply_job_conf
 from galecast.sources import advisories, best_track, facilities, prices, weather
@@ -26,12 +30,28 @@ class Inputs:
     """Landed input tables of one folder and the stages built from them."""
 
     def __init__(self, spark: SparkSession, folder: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                 block_lines: int = best_track.DEFAULT_BLOCK_LINES):
+                 block_lines: int = best_track.DEFAULT_BLOCK_LINES, materialize: bool = True):
         apply_job_conf(spark)
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
         self.block_lines = block_lines
+        self.materialize = materialize
+        self._written: dict[str, DataFrame] = {}
+
+    @cached_property
+    def stage_lake(self) -> Lake:
+        return Lake.for_run(self.spark, "stages")
+
+    def _stage(self, name: str, build) -> DataFrame:
+        """Build a stage once; with ``materialize`` write it and read it back."""
+        if name not in self._written:
+            df = build()
+            if self.materialize:
+                self.stage_lake.overwrite(df, "silver", name)
+                df = self.stage_lake.read("silver", name)
+            self._written[name] = df
+        return self._written[name]
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
@@ -54,23 +74,25 @@ class Inputs:
 
     # -- silver --------------------------------------------------------------
     def silver_advisories(self) -> DataFrame:
-        return clean.clean_advisories(self.raw_advisories())
+        return self._stage("advisories", lambda: clean.clean_advisories(self.raw_advisories()))
 
     def silver_history(self) -> DataFrame:
-        return clean.clean_best_track(self.raw_history())
+        return self._stage("best_track", lambda: clean.clean_best_track(self.raw_history()))
 
     def silver_prices(self) -> DataFrame:
-        return clean.clean_prices(self.raw_prices())
+        return self._stage("prices", lambda: clean.clean_prices(self.raw_prices()))
 
     def silver_facilities(self) -> DataFrame:
-        return clean.clean_facilities(self.raw_facilities())
+        return self._stage("facilities", lambda: clean.clean_facilities(self.raw_facilities()))
 
     def storm_points(self) -> DataFrame:
-        return clean.union_live_history(self.silver_advisories(), self.silver_history())
+        return self._stage("storm_points",
+                           lambda: clean.union_live_history(self.silver_advisories(), self.silver_history()))
 
     # -- gold ----------------------------------------------------------------
     def gold(self) -> DataFrame:
-        return features.build_gold(self.storm_points(), self.silver_prices(), self.silver_facilities())
+        return self._stage("gold", lambda: features.build_gold(self.storm_points(), self.silver_prices(),
+                                                               self.silver_facilities()))
 
     @cached_property
     def published_prices(self) -> DataFrame:

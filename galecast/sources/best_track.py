@@ -23,27 +23,33 @@ MISSING_WIND = ("-999",)
 DEFAULT_BLOCK_LINES = 100_000
 
 
+# Fields of a track line kept for the bronze table: date, time, status, lat, lon, wind.
+_KEPT = {"f0": 0, "f1": 1, "f3": 3, "f4": 4, "f5": 5, "f6": 6}
+
+
 def split_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``_f`` (comma fields, each trimmed), ``is_header`` and ``is_track``."""
-    fields = F.transform(F.split(F.coalesce(F.col(line_col), F.lit("")), ",", -1), strip_ws)
-    n = F.size("_f")
-    head = F.get(F.col("_f"), 0)
-    prefix_ok = F.substring(head, 1, 2).isin(*HEADER_PREFIXES)
-    return (lines.withColumn("_f", fields)
-            .withColumn("is_header", (n >= 3) & prefix_ok)
-            .withColumn("is_track", ~((n >= 3) & prefix_ok) & (n >= 7)))
+    """Adds the trimmed comma fields a parse needs (``f0`` .. ``f6``), the
+    field count, ``is_header`` and ``is_track``; drops the line text so the
+    shuffle that restores line order moves only these few columns."""
+    parts = F.split(F.coalesce(F.col(line_col), F.lit("")), ",", -1)
+    fields = {name: strip_ws(F.get(parts, i)) for name, i in _KEPT.items()}
+    n = F.size(parts)
+    prefix_ok = F.substring(fields["f0"], 1, 2).isin(*HEADER_PREFIXES)
+    header = (n >= 3) & prefix_ok
+    return lines.select("file_name", "line_no", header.alias("is_header"), (~header & (n >= 7)).alias("is_track"),
+                        *[c.alias(name) for name, c in fields.items()])
 
 
 def fill_headers(lines: DataFrame, block_lines: int = DEFAULT_BLOCK_LINES) -> DataFrame:
     """Attach the storm of the last header at or before each line of a file.
 
-    Input needs ``file_name``, ``line_no``, ``is_header`` and ``_f``.  Adds
-    ``storm_id`` and ``storm_name`` (blank name -> ``UNNAMED``), null before a
-    file's first header.  The result does not depend on input splits.
+    Input needs ``file_name``, ``line_no``, ``is_header``, ``f0`` and ``f1``.
+    Adds ``storm_id`` and ``storm_name`` (blank name -> ``UNNAMED``), null
+    before a file's first header.  The result does not depend on input splits.
     """
-    name = F.get(F.col("_f"), 1)
+    name = F.col("f1")
     header = F.when(F.col("is_header"), F.struct(
-        F.get(F.col("_f"), 0).alias("storm_id"),
+        F.col("f0").alias("storm_id"),
         F.when(name == "", F.lit("UNNAMED")).otherwise(name).alias("storm_name")))
     blocked = lines.withColumns({"_blk": F.floor(F.col("line_no") / F.lit(block_lines)), "_hdr": header})
     in_block = Window.partitionBy("file_name", "_blk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
@@ -71,14 +77,11 @@ def track_rows(track_lines: DataFrame, as_of, block_lines: int = DEFAULT_BLOCK_L
     """Bronze history rows: file_name, line_no, storm_id, storm_name, status,
     pub_date (``date HHMM``), lat, lon, wind_speed_kt (text) and ingested_at."""
     cand = track_candidates(track_lines, block_lines)
-    def f(i: int):
-        return F.get(F.col("_f"), i)
-
-    return cand.where(~f(6).isin(*missing_wind)).select(
+    return cand.where(~F.col("f6").isin(*missing_wind)).select(
         "file_name", F.col("line_no").cast("bigint").alias("line_no"), "storm_id", "storm_name",
-        f(3).alias("status"),
-        F.concat(f(0), F.lit(" "), pad_time_field(f(1))).alias("pub_date"),
-        f(4).alias("lat"), f(5).alias("lon"), f(6).alias("wind_speed_kt"),
+        F.col("f3").alias("status"),
+        F.concat(F.col("f0"), F.lit(" "), pad_time_field(F.col("f1"))).alias("pub_date"),
+        F.col("f4").alias("lat"), F.col("f5").alias("lon"), F.col("f6").alias("wind_speed_kt"),
         F.lit(as_of).cast("timestamp").alias("ingested_at"))
 
 
@@ -86,7 +89,7 @@ def missing_wind_lines(track_lines: DataFrame, block_lines: int = DEFAULT_BLOCK_
                        missing_wind: tuple[str, ...] = MISSING_WIND) -> DataFrame:
     """Track lines dropped because the wind is a missing-value sentinel."""
     cand = track_candidates(track_lines, block_lines)
-    return cand.where(F.get(F.col("_f"), 6).isin(*missing_wind)).select(
+    return cand.where(F.col("f6").isin(*missing_wind)).select(
         F.lit("track").alias("source"),
         F.concat_ws(":", F.col("file_name"), F.col("line_no").cast("string")).alias("ref"),
         F.lit("missing_wind").alias("reason"))
