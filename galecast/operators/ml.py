@@ -65,18 +65,36 @@ def score(model: PipelineModel, rows: DataFrame, out: str = "probability") -> Da
     return scored.select(*keep, vector_to_array(F.col("probability")).getItem(1).alias(out))
 
 
-def roc_auc(scored: DataFrame, score_col: str, label_col: str = "label", group: list[str] | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, score_col: str, label_col: str = "label", group: list[str] | None = None,
+            num_partitions: int | None = None) -> DataFrame:
     """Exact ROC AUC per group by the mid-rank formula (ties count one half).
 
-    Rows are first reduced to counts per distinct (group, score); the running
-    count of negatives below each score then runs over that reduced table.
-    Returns group columns, n_pos, n_neg and auc (null when a class is absent).
+    Rows are first reduced to label counts per distinct (group, score).  The
+    count of negatives below each score is a running sum in score order;
+    instead of one window task per group, the reduced table is
+    range-partitioned on (group, score), summed within each partition, and
+    offset by the totals of the earlier partitions of the same group, so one
+    huge group spreads over many tasks.  Returns the group columns, n_pos,
+    n_neg and auc (null when a class is absent).
     """
     group = group or []
+    spark = scored.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     counts = scored.groupBy(*group, F.col(score_col).alias("_s")).agg(
         F.count_if(F.col(label_col) == 1).alias("_p"), F.count_if(F.col(label_col) == 0).alias("_n"))
-    w = Window.partitionBy(*group).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    below = counts.withColumn("_nb", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+    order = [F.asc_nulls_first(g) for g in group] + [F.asc("_s")]
+    ranged = counts.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    within = Window.partitionBy("_pid", *group).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_nb_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    part_tot = ranged.groupBy("_pid", *group).agg(F.sum("_n").alias("_pn"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = part_tot.select(F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_o_{g}") for g in group],
+                              F.coalesce(F.sum("_pn").over(earlier), F.lit(0)).alias("_off"))
+    # Null-safe keys: a null group is a group of its own.
+    cond = F.col("_pid") == F.col("_opid")
+    for g in group:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_o_{g}"))
+    below = local.join(offsets, cond, "left").withColumn("_nb", F.col("_nb_local") + F.col("_off"))
     agg = below.groupBy(*group).agg(
         F.sum("_p").alias("n_pos"), F.sum("_n").alias("n_neg"),
         F.sum(F.col("_p") * (F.col("_nb") + F.col("_n") / 2.0)).alias("_wins"))
