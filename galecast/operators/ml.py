@@ -2,7 +2,7 @@
 
 The learner is MLlib's gradient-boosted trees; features are assembled by
 ``VectorAssembler`` and metrics are plain aggregates, so the feature table is
-never collected to the driver.  The driver only loops over backtest folds.
+never collected to the Spark driver, which only loops over backtest folds.
 """
 
 from __future__ import annotations

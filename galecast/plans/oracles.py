@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries that plain SQL over the input
+"""Expected-result SQL (DuckDB dialect) for queries that plain SQL over the input
 tables can state.  Each statement reads the input tables as views under
 their own names; tests compare every query listed here with its SQL."""
 

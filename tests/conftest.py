@@ -1,13 +1,10 @@
 import datetime as dt
 import math
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from galecast.session import build_session  # noqa: E402
+from galecast.session import build_session
 
 
 @pytest.fixture(scope="session")

@@ -1,4 +1,4 @@
-"""Each query that has reference SQL returns the same rows as the SQL."""
+"""Each query that has expected-result SQL returns the same rows as the SQL."""
 
 import os
 
