@@ -137,7 +137,7 @@ def lenient_casts(spark: SparkSession, folder: str) -> DataFrame:
     wind = inp.raw_advisories().select(F.col("wind_speed_kt").alias("raw"))
     els = prices.elements(inp.table("price_payloads"))
     raw = wind.unionByName(els.select(F.col("period").alias("raw"))).unionByName(els.select(F.col("value").alias("raw")))
-    texts = raw.where(F.col("raw").isNotNull()).select(F.col("raw").alias("text")).distinct()
+    texts = raw.where(F.col("raw").isNotNull()).select(casts.strip_ws(F.col("raw")).alias("text")).distinct()
     return texts.select("text", casts.as_int(F.col("text")).alias("as_int"),
                         casts.as_double(F.col("text")).alias("as_double"), casts.as_date(F.col("text")).alias("as_date"))
 
