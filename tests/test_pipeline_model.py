@@ -80,3 +80,33 @@ def test_gold_features_match_model(spark, data_dir, folder_name):
                 assert v is None and g is None, (r.series, r.period, c)
             else:
                 assert math.isclose(g, v, rel_tol=1e-9, abs_tol=1e-9), (r.series, r.period, c, g, v)
+
+
+def test_lenient_casts_match_model(spark, data_dir):
+    import datetime as dt
+    import json
+    import re
+    folder = os.path.join(data_dir, "odd")
+    texts = {r["wind_speed_kt"] for r in pm.parse_feeds(pm.read(folder, "advisory_feeds"))[0]}
+    for p in pm.read(folder, "price_payloads"):
+        try:
+            j = json.loads(p["body"])
+        except ValueError:
+            continue
+        resp = j.get("response") if isinstance(j, dict) else None
+        for e in (resp.get("data") if isinstance(resp, dict) else None) or []:
+            for v in (e.get("period"), e.get("value")):
+                if v is not None:
+                    texts.add(str(v))
+    texts = {t.strip() for t in texts}
+
+    def as_date(t):
+        if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", t):
+            return None
+        try:
+            return dt.date.fromisoformat(t)
+        except ValueError:
+            return None
+
+    got = {r.text: (r.as_int, r.as_date) for r in queries.lenient_casts(spark, folder).collect()}
+    assert got == {t: (pm.as_int(t), as_date(t)) for t in texts}
