@@ -54,10 +54,19 @@ def _write_batch(df: DataFrame, lake: Lake, layer: str, name: str, batch_id: int
     out.write.mode("overwrite").parquet(_batch_path(lake, layer, name, batch_id))
 
 
-def _read_batches(lake: Lake, layer: str, name: str, schema: StructType) -> DataFrame:
+def _read_batches(lake: Lake, layer: str, name: str, schema: StructType, before: int | None = None,
+                  with_batch: bool = False) -> DataFrame:
+    """Rows of all written micro-batches (optionally only those before a
+    batch id, so a replayed batch never sees its own earlier output)."""
+    cols = schema.fieldNames() + (["batch"] if with_batch else [])
     if not lake.exists(layer, name):
-        return lake.spark.createDataFrame([], schema)
-    return lake.spark.read.schema(schema).parquet(lake.path(layer, name)).select(*schema.fieldNames())
+        empty = lake.spark.createDataFrame([], schema)
+        return empty.withColumn("batch", F.lit(None).cast("long")) if with_batch else empty
+    df = lake.spark.read.parquet(lake.path(layer, name))
+    df = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col("batch").cast("long"))
+    if before is not None:
+        df = df.where(F.col("batch") < before)
+    return df.select(*cols)
 
 
 # -- ingest -------------------------------------------------------------------
@@ -94,24 +103,31 @@ def stream_price_dedup(spark: SparkSession, source: str, series: DataFrame, lake
     """Each (series, week) once: the candidate with the earliest ingest time
     (ties to the smaller payload id), however late a repeat arrives.
 
-    The stream keeps no per-key state in memory: the watermark bounds what
-    the engine holds, and each batch is merged into the stored table, which
-    acts as an insert-if-absent sink that also lets an earlier-ingested late
-    row replace a stored one.
+    The stream holds no per-key state in memory.  Each micro-batch reduces
+    its candidates to one per key, compares them with the stored rows of the
+    same keys only, and writes just the rows that are new or earlier than the
+    stored ones into its own folder (an insert-if-absent sink that also lets
+    an earlier-ingested late row win).  Readers resolve the folders by the
+    same order, so no batch rewrites the table.
     """
     rows = prices.price_rows(read_landed(spark, source, PAYLOAD_SCHEMA, max_files), series)
     order = [F.asc("ingested_at"), F.asc("payload_id"), F.asc("price_usd")]
+    keys = ["series", "period"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = batch.select("series", as_date(F.col("period")).alias("period"), "region", "grade", "price_usd",
                              "ingested_at", "payload_id")
         valid = valid.where(F.col("period").isNotNull() & (F.col("price_usd") > 0) & ~F.isnan("price_usd"))
-        stored = lake.read_latest("serving", "price_weeks", PRICE_DEDUP_SCHEMA)
-        merged = keep_first(stored.unionByName(valid), ["series", "period"], order)
-        lake.write_version(merged, "serving", "price_weeks", tag=batch_id)
+        best = keep_first(valid, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
+        stored = _read_batches(lake, "serving", "price_weeks", PRICE_DEDUP_SCHEMA, before=batch_id)
+        stored = keep_first(stored.join(best.select(*keys), keys, "left_semi"), keys, order)
+        both = best.withColumn("_new", F.lit(1)).unionByName(stored.withColumn("_new", F.lit(0)))
+        winners = keep_first(both, keys, order + [F.desc("_new")]).where(F.col("_new") == 1).drop("_new")
+        _write_batch(winners, lake, "serving", "price_weeks", batch_id, PRICE_DEDUP_SCHEMA)
+        best.unpersist()
 
     _run(rows.withWatermark("ingested_at", watermark), lake, "price_dedup", handle)
-    return lake.read_latest("serving", "price_weeks", PRICE_DEDUP_SCHEMA)
+    return keep_first(_read_batches(lake, "serving", "price_weeks", PRICE_DEDUP_SCHEMA), keys, order)
 
 
 # -- snapshot -----------------------------------------------------------------
@@ -173,39 +189,48 @@ def stream_gated_refresh(spark: SparkSession, source: str, inputs, lake: Lake, m
 # -- weekly summary -----------------------------------------------------------
 POINT_STATE_SCHEMA = flat_schema(
     "storm_id string, storm_name string, status string, pub_date timestamp, lat double, lon double, "
-    "wind_speed_kt int, ingested_at timestamp, feed_id bigint")
+    "wind_speed_kt int, ingested_at timestamp, feed_id bigint, week date")
+SUMMARY_SCHEMA = flat_schema("week date, max_wind_kt int, active_storm_count bigint, "
+                             "storm_centroid_lat double, storm_centroid_lon double")
+_POINT_ORDER_COLUMNS = ["ingested_at", "feed_id", "wind_speed_kt", "lat", "lon", "status", "storm_name"]
+
+
+def _latest_summary(lake: Lake) -> DataFrame:
+    rows = _read_batches(lake, "gold", "weekly_summary", SUMMARY_SCHEMA, with_batch=True)
+    return keep_first(rows, ["week"], [F.desc("batch")]).drop("batch")
 
 
 def stream_weekly_storm_summary(spark: SparkSession, source: str, lake: Lake,
                                 max_files: int | None = None) -> DataFrame:
     """Weekly storm summary over all live advisories seen so far.
 
-    Each batch merges its cleaned points into the stored point set (newest
-    ingest wins per storm and time, so revisions replace earlier winds) and
-    re-summarises only the weeks the batch touched; late and re-fetched
-    documents are never dropped.
+    Each micro-batch writes the cleaned points that are new or newer than
+    the stored ones (newest ingest wins per storm and time, so a revised wind
+    replaces the earlier one) and re-summarises only the weeks it touched,
+    reading the stored points of those weeks only.  Late and re-fetched
+    documents are never dropped.  The storm count uses the sketch-based
+    summary, exact for small weeks.
     """
-    order = [F.desc("ingested_at"), F.desc("feed_id"), F.desc("wind_speed_kt"), F.desc("lat"), F.desc("lon"),
-             F.desc("status"), F.desc("storm_name")]
-    summary_schema = flat_schema("week date, max_wind_kt int, active_storm_count bigint, "
-                                        "storm_centroid_lat double, storm_centroid_lon double")
+    keys = ["storm_id", "pub_date"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         adv = clean.clean_advisories(advisories.advisory_rows(batch))
-        stored = lake.read_latest("silver", "live_points", POINT_STATE_SCHEMA)
-        merged = keep_first(stored.unionByName(adv.select(*POINT_STATE_SCHEMA.fieldNames())),
-                            ["storm_id", "pub_date"], order)
-        label, _ = lake.write_version(merged, "silver", "live_points", tag=batch_id)
-        points = lake.read_latest("silver", "live_points", POINT_STATE_SCHEMA)
-        touched = adv.select(week_start(F.col("pub_date")).alias("week")).distinct()
-        fresh = features.weekly_storm_summary_approx(
-            points.withColumn("week", week_start(F.col("pub_date"))).join(touched, "week", "left_semi"))
-        old = lake.read_latest("gold", "weekly_summary", summary_schema)
-        lake.write_version(old.join(touched, "week", "left_anti").unionByName(fresh), "gold", "weekly_summary",
-                           tag=batch_id)
+        fresh = adv.withColumn("week", week_start(F.col("pub_date"))).select(*POINT_STATE_SCHEMA.fieldNames())
+        fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
+        touched = fresh.select("week").distinct()
+        stored = _read_batches(lake, "silver", "live_points", POINT_STATE_SCHEMA, before=batch_id)
+        stored_weeks = stored.join(touched, "week", "left_semi")
+        both = fresh.withColumn("_new", F.lit(1)).unionByName(stored_weeks.withColumn("_new", F.lit(0)))
+        order = [F.desc(c) for c in _POINT_ORDER_COLUMNS] + [F.desc("_new")]
+        current = keep_first(both, keys, order).persist(StorageLevel.MEMORY_AND_DISK)
+        _write_batch(current.where(F.col("_new") == 1), lake, "silver", "live_points", batch_id, POINT_STATE_SCHEMA)
+        summary = features.weekly_storm_summary_approx(current.drop("_new", "week"))
+        _write_batch(summary, lake, "gold", "weekly_summary", batch_id, SUMMARY_SCHEMA)
+        current.unpersist()
+        fresh.unpersist()
 
     _run(read_landed(spark, source, FEED_SCHEMA, max_files), lake, "weekly_summary", handle)
-    return lake.read_latest("gold", "weekly_summary", summary_schema)
+    return _latest_summary(lake)
 
 
 # -- BUY alerts ---------------------------------------------------------------
