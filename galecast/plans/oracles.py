@@ -360,6 +360,37 @@ SELECT refinery_id, name, state, lat, lon, capacity_bpd, 'facility_list' AS sour
 FROM facilities
 """
 
+# Great-circle distance of every valid facility to every weather site
+# (h capped at 1; null when a coordinate is null).
+HAVERSINE_KM_SQL = """
+SELECT refinery_id, site_name,
+       2 * 6371.0 * asin(sqrt(CASE WHEN h > 1 THEN 1.0 ELSE h END)) AS distance_km FROM (
+  SELECT f.refinery_id, s.site_name,
+         pow(sin((radians(s.lat) - radians(f.lat)) / 2), 2)
+           + cos(radians(f.lat)) * cos(radians(s.lat)) * pow(sin((radians(s.lon) - radians(f.lon)) / 2), 2) AS h
+  FROM (""" + CLEAN_FACILITIES_SQL + """) f, weather_sites s)
+"""
+
+# Facility coordinates in Web Mercator metres.
+WEB_MERCATOR_SQL = """
+SELECT refinery_id, lat, lon, 6378137.0 * radians(lon) AS x, 6378137.0 * ln(tan(pi() / 4 + radians(lat) / 2)) AS y
+FROM (""" + CLEAN_FACILITIES_SQL + """)
+"""
+
+# Track lines kept by the parse but for a '-999' wind, and price elements
+# whose value is null or not a decimal number.
+MISSING_VALUE_FILTER_SQL = "WITH" + _TRACK_ROWS + "," + _PRICE_ELEMENTS + r"""
+SELECT 'track' AS source, concat_ws(':', file_name, CAST(line_no AS VARCHAR)) AS ref, 'missing_wind' AS reason
+FROM filled WHERE NOT is_header AND len(f) >= 7 AND storm_id IS NOT NULL AND f[7] = '-999'
+UNION ALL
+SELECT 'price', concat_ws(':', CAST(payload_id AS VARCHAR), coalesce(period, '')),
+       CASE WHEN value IS NULL THEN 'null_value' ELSE 'not_numeric' END
+FROM price_elements
+WHERE value IS NULL
+   OR NOT regexp_full_match(regexp_replace(value, '^\s+|\s+$', '', 'g'), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)')
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "latest_model_metrics": LATEST_MODEL_METRICS_SQL,
     "latest_signal": LATEST_SIGNAL_SQL,
@@ -391,4 +422,7 @@ ORACLE_SQL: dict[str, str] = {
     "clean_facilities": CLEAN_FACILITIES_SQL,
     "total_capacity": TOTAL_CAPACITY_SQL,
     "facility_load": FACILITY_LOAD_SQL,
+    "haversine_km": HAVERSINE_KM_SQL,
+    "web_mercator": WEB_MERCATOR_SQL,
+    "missing_value_filter": MISSING_VALUE_FILTER_SQL,
 }

@@ -42,14 +42,20 @@ def _saved_model(spark: SparkSession, inp: Inputs):
 
 
 # -- scalar functions over the tables ------------------------------------------
+MAX_BROADCAST_SITES = 100_000
+
+
 def haversine_km(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle distance between every valid facility and weather site."""
     inp = Inputs(spark, folder)
     fac = inp.silver_facilities().select("refinery_id", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
     sites = inp.table("weather_sites").select("site_name", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-    # weather_sites is a fixed list of forecast locations, so this product is
-    # bounded by the facility count times a constant.
-    return fac.join(F.broadcast(sites), how="cross").select(
+    # Every pair is the result, so the product is the work itself.  The site
+    # list is a short list of forecast locations; it is broadcast only after
+    # its row count is checked, otherwise the planner picks the strategy.
+    if sites.count() <= MAX_BROADCAST_SITES:
+        sites = F.broadcast(sites)
+    return fac.crossJoin(sites).select(
         "refinery_id", "site_name", geo.haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("distance_km"))
 
 

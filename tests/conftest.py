@@ -26,7 +26,8 @@ def normalize(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        # 12 significant digits: libm results may differ in the last bits
+        return float(f"{value:.12g}")
     if isinstance(value, (list, tuple)):
         return tuple(normalize(v) for v in value)
     return value
