@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.operators.features import FEATURE_COLUMNS
-from galecast.operators.ordered import with_global_position
+from galecast.operators.ordered import fixed, with_global_position
 
 DEFAULT_SEED = 42
 TEST_PERCENT = 20
@@ -83,7 +83,9 @@ def roc_auc(scored: DataFrame, score_col: str, label_col: str = "label", group:
     counts = scored.groupBy(*group, F.col(score_col).alias("_s")).agg(
         F.count_if(F.col(label_col) == 1).alias("_p"), F.count_if(F.col(label_col) == 0).alias("_n"))
     order = [F.asc_nulls_first(g) for g in group] + [F.asc("_s")]
-    ranged = counts.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    # Read twice below (running sums and partition totals): fixed so both see
+    # the same range bounds.
+    ranged = fixed(counts.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()))
     within = Window.partitionBy("_pid", *group).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_nb_local", F.coalesce(F.sum("_n").over(within), F.lit(0)))
     part_tot = ranged.groupBy("_pid", *group).agg(F.sum("_n").alias("_pn"))

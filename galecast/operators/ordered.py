@@ -5,6 +5,14 @@ Instead rows are range-partitioned on the order (sampling balances the
 ranges, so hot values spread over tasks), sorted within each partition, and
 numbered there; a per-partition row count (one small row per partition)
 gives each partition its offset.
+
+The range-partitioned rows are checkpointed before they are read twice (for
+the counts and for the rows).  Each execution of a range exchange samples
+its input anew, and when an input partition is larger than the sample
+budget the re-sample is seeded by the id of the RDD, so two executions can
+draw different range bounds and put rows in different partitions.  The
+checkpoint fixes one assignment, and being written to the cluster's
+checkpoint folder it also survives the loss of an executor.
 """
 
 from __future__ import annotations
@@ -14,6 +22,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from galecast.session import shared_dir
+
+
+def fixed(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so that every reader sees the same rows in the same
+    partitions (see the module note on range exchanges)."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
 
 def with_global_position(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None,
                          name: str = "_pos") -> DataFrame:
@@ -29,7 +46,7 @@ def with_global_position(df: DataFrame, order: Sequence[Column], num_partitions:
               .withColumn("_local", F.monotonically_increasing_id()))
     # monotonically_increasing_id puts the partition index in the upper bits
     # and the row index within the partition in the lower 33 bits.
-    ranged = ranged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33))
+    ranged = fixed(ranged.withColumn("_local", F.col("_local") - F.shiftleft(F.col("_pid").cast("long"), 33)))
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a single-task window over at most n rows.
     offsets = counts.select("_pid", F.coalesce(
@@ -44,6 +61,6 @@ def with_previous(df: DataFrame, order: Sequence[Column], cols: Sequence[str], p
     """Adds ``prefix + c`` for each of ``cols``: the value on the previous row
     in the global ``order`` (null on the first row), by an equi-join of
     positions instead of a global ``lag``."""
-    pos = with_global_position(df, order, num_partitions).persist()
+    pos = with_global_position(df, order, num_partitions)
     prev = pos.select((F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
     return pos.join(prev, "_pos", "left")

@@ -391,6 +391,25 @@ WHERE value IS NULL
 """
 
 
+# Mean of each clean price row and the up to six rows before it in its series.
+ROLLING_PRICE_MEAN_SQL = "WITH" + _CLEAN_PRICES + """
+SELECT series, period, price_usd,
+       avg(price_usd) OVER (PARTITION BY series ORDER BY period ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS price_7d_avg
+FROM clean_prices
+"""
+
+# Each (series, week) once: the earliest ingested valid candidate, ties to
+# the smaller payload id.
+FIRST_PRICE_PER_WEEK_SQL = "WITH" + _CLEAN_PRICES + """
+SELECT series, period, region, grade, price_usd, ingested_at, payload_id FROM (
+  SELECT *, row_number() OVER (PARTITION BY series, period
+                               ORDER BY ingested_at ASC, payload_id ASC, price_usd ASC) AS rn
+  FROM typed_prices WHERE period IS NOT NULL AND price_usd > 0 AND NOT isnan(price_usd))
+WHERE rn = 1
+"""
+
+
 ORACLE_SQL: dict[str, str] = {
     "latest_model_metrics": LATEST_MODEL_METRICS_SQL,
     "latest_signal": LATEST_SIGNAL_SQL,
@@ -425,4 +444,9 @@ ORACLE_SQL: dict[str, str] = {
     "haversine_km": HAVERSINE_KM_SQL,
     "web_mercator": WEB_MERCATOR_SQL,
     "missing_value_filter": MISSING_VALUE_FILTER_SQL,
+    "best_track_ingest": BEST_TRACK_PARSE_SQL,
+    "price_ingest": PRICE_PAYLOAD_PARSE_SQL,
+    "rolling_price_mean": ROLLING_PRICE_MEAN_SQL,
+    "stream_price_dedup": FIRST_PRICE_PER_WEEK_SQL,
+    "stream_buy_alerts": BUY_SIGNAL_ALERTS_SQL,
 }

@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     if configured:
         root = configured.rstrip("/")
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
     elif sc.getCheckpointDir():
         root = sc.getCheckpointDir().rstrip("/")
     else:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galecast.operators import ml
-from galecast.operators.ordered import with_global_position
+from galecast.operators.ordered import with_global_position, with_previous
 from galecast.plans import jobs
 from galecast.plans.stages import Inputs
 
@@ -52,6 +52,30 @@ def test_global_position_matches_sort(spark):
     assert got == {k: i for i, (_, k) in enumerate(ordered)}
 
 
+def test_positions_when_a_partition_outgrows_the_range_sample(spark):
+    # One input partition of 6000 rows is more than the range exchange samples
+    # for 8 output partitions, so each execution re-samples; positions and
+    # predecessors must still follow the sort exactly.
+    rnd = random.Random(5)
+    rows = [(rnd.randint(0, 50), i, rnd.choice(["BUY", "WAIT"])) for i in range(6000)]
+    df = spark.createDataFrame(rows, "a int, k long, signal string").coalesce(1)
+    order = [F.asc("a"), F.asc("k")]
+    ordered = sorted(rows)
+    got = {r.k: r._pos for r in with_global_position(df, order, 8).collect()}
+    assert got == {k: i for i, (_, k, _) in enumerate(ordered)}
+    prev = {r.k: r.prev_signal for r in with_previous(df, order, ["signal"], num_partitions=8).collect()}
+    assert prev == {k: (ordered[i - 1][2] if i else None) for i, (_, k, _) in enumerate(ordered)}
+
+
+def test_roc_auc_when_a_partition_outgrows_the_range_sample(spark):
+    rnd = random.Random(9)
+    rows = [(rnd.choice(["a", "b"]), rnd.random(), rnd.randint(0, 1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, s double, label int").coalesce(1)
+    got = {r.g: r.auc for r in ml.roc_auc(df, "s", group=["g"], num_partitions=8).collect()}
+    for g in ["a", "b"]:
+        assert abs(got[g] - brute_auc([(s, y) for gg, s, y in rows if gg == g])) < 1e-12
+
+
 def test_walk_forward_folds_brute_force(spark):
     rnd = random.Random(11)
     base = dt.date(2020, 1, 6)
