@@ -173,3 +173,23 @@ def storm_facility_exposure(points: DataFrame, facilities: DataFrame,
     pairs = mercator_pairs(points, facilities, radius_m)
     return pairs.groupBy("storm_id", "refinery_id").agg(
         F.count(F.lit(1)).alias("n_points"), F.min("distance_m").alias("min_distance_m"))
+
+
+def storm_first_contact(points: DataFrame, facilities: DataFrame,
+                        radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
+    """Per (storm, facility) ever within ``radius_km``: the first point time in
+    range and the storm's wind then, the strongest wind while in range, the
+    closest distance and the number of points in range.
+
+    ``points`` hold one row per (storm_id, pub_date).  One hash aggregation
+    over the candidate pairs (partial aggregates before the shuffle); the
+    wind at first contact is ``min_by`` of the point time, so no window or
+    self-join is needed.
+    """
+    pairs = proximity_pairs(points.where(F.col("pub_date").isNotNull()), facilities, radius_km,
+                            point_cols=("storm_id", "pub_date", "wind_speed_kt"))
+    return (pairs.groupBy("storm_id", "refinery_id")
+            .agg(F.min("pub_date").alias("first_contact"),
+                 F.min_by("wind_speed_kt", "pub_date").alias("wind_at_contact_kt"),
+                 F.max("wind_speed_kt").alias("peak_wind_in_range_kt"),
+                 F.min("distance_km").alias("closest_km"), F.count(F.lit(1)).alias("n_points")))

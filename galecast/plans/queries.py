@@ -301,6 +301,13 @@ def track_buffer_facilities(spark: SparkSession, folder: str) -> DataFrame:
     return proximity.track_buffer_facilities(inp.storm_points(), inp.silver_facilities(), DEFAULT_STORM)
 
 
+def storm_landfall_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Per storm and facility within 250 km: first contact time and the wind
+    then, peak wind in range, closest distance (for landfall reports)."""
+    inp = Inputs(spark, folder)
+    return proximity.storm_first_contact(inp.storm_points(), inp.silver_facilities())
+
+
 def storm_facility_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Every storm and facility pair within the projected buffer."""
     inp = Inputs(spark, folder)

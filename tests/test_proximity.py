@@ -96,3 +96,46 @@ def test_proximity_plan_has_no_cartesian_product(spark):
     plan = proximity.proximity_pairs(_points(spark, pts), _sites(spark, sites))._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def brute_first_contact(pts, sites, radius):
+    """(storm, facility) -> (first time, wind then, peak wind, closest, n) by loops."""
+    out = {}
+    for storm, when, lat, lon, wind in pts:
+        if None in (when, lat, lon):
+            continue
+        for rid, slat, slon, _ in sites:
+            if None in (slat, slon):
+                continue
+            d = haversine(lat, lon, slat, slon)
+            if d > radius:
+                continue
+            key = (storm, rid)
+            first, w0, peak, close, n = out.get(key, (when, wind, None, d, 0))
+            if when < first:
+                first, w0 = when, wind
+            elif when == first:
+                w0 = wind
+            peak = wind if peak is None else (peak if wind is None else max(peak, wind))
+            out[key] = (first, w0, peak, min(close, d), n + 1)
+    return out
+
+
+@pytest.mark.parametrize("seed", [5, 6])
+def test_first_contact_equals_brute_force(spark, seed):
+    import datetime as dt
+    rnd = random.Random(seed)
+    pts, sites = _random_case(seed)
+    pts = [p + (rnd.choice([None, 35, 60, 95, 130]),) for p in pts]
+    # Odd rows, made up for the test: a point without a time.
+    pts.append(("S1", None, sites[0][1], sites[0][2], 200))
+    pts.append(("S2", dt.datetime(2019, 1, 1), sites[1][1], sites[1][2], None))
+    df = spark.createDataFrame(pts, "storm_id string, pub_date timestamp, lat double, lon double, wind_speed_kt int")
+    got = {(r.storm_id, r.refinery_id): (r.first_contact, r.wind_at_contact_kt, r.peak_wind_in_range_kt,
+                                         r.closest_km, r.n_points)
+           for r in proximity.storm_first_contact(df, _sites(spark, sites), 400.0).collect()}
+    want = brute_first_contact(pts, sites, 400.0)
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        g = got[k]
+        assert g[:3] == w[:3] and g[4] == w[4] and math.isclose(g[3], w[3], rel_tol=1e-9, abs_tol=1e-9)
