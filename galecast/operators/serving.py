@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.operators.dedup import keep_first
-from galecast.operators.ordered import with_previous
+from galecast.operators.ordered import with_global_position, with_previous
 
 BUY, WAIT = "BUY", "WAIT"
 DEFAULT_THRESHOLD = 0.65
@@ -98,12 +98,14 @@ def storm_activity_flag(advisories: DataFrame, as_of: dt.datetime) -> DataFrame:
 def storm_track(track: DataFrame, storm_id: str) -> DataFrame:
     """One storm's points in time order with 1-based ``seq``.
 
-    The window covers one storm's distinct advisory times only.
+    Numbered by range partitions rather than one global window, so even a
+    storm holding a large share of all points is spread over many tasks.
     """
-    one = track.where(F.col("storm_id") == storm_id)
-    w = Window.orderBy("recorded_at", "pub_date")
-    return one.select(F.row_number().over(w).cast("int").alias("seq"), "storm_id", "lat", "lon", "wind_speed_kt",
-                      "recorded_at", "pub_date")
+    cols = ["storm_id", "lat", "lon", "wind_speed_kt", "recorded_at", "pub_date"]
+    one = track.where(F.col("storm_id") == storm_id).select(*cols)
+    # The output columns end the order so that it is total.
+    order = [F.asc(c) for c in ("recorded_at", "pub_date", "lat", "lon", "wind_speed_kt")]
+    return with_global_position(one, order).select((F.col("_pos") + 1).cast("int").alias("seq"), *cols)
 
 
 # -- prices -------------------------------------------------------------------
@@ -150,16 +152,19 @@ def price_history(published: DataFrame, region: str = "gulf-coast", grade: str =
                   as_of: dt.date | None = None) -> DataFrame:
     """One region and grade since ``as_of - days`` (inclusive), ascending.
 
-    ``as_of`` defaults to the newest published period.  The numbering window
-    covers at most ``days`` of one series.
+    ``as_of`` defaults to the newest published period.  Rows are numbered by
+    range partitions, not one global window.
     """
     if not 1 <= days <= 730:
         raise ValueError("days must be between 1 and 730")
     start_from = F.lit(as_of) if as_of is not None else published.agg(F.max("period")).scalar()
     rows = published.where((F.col("region") == region) & (F.col("grade") == grade) & F.col("period").isNotNull()
                            & (F.col("period") >= F.date_sub(start_from, days)))
-    w = Window.orderBy("period", "price_row_id")
-    return rows.select(F.row_number().over(w).cast("int").alias("seq"), "period", "price_usd", "grade", "region")
+    cols = ["period", "price_usd", "grade", "region"]
+    # price_usd ends the order so that it is total over the output columns.
+    order = [F.asc("period"), F.asc("price_row_id"), F.asc("price_usd")]
+    pos = with_global_position(rows.select(*cols, "price_row_id"), order)
+    return pos.select((F.col("_pos") + 1).cast("int").alias("seq"), *cols)
 
 
 # -- signals and metrics ------------------------------------------------------
