@@ -24,6 +24,8 @@ def build_session(master: str = "local[*]", app_name: str = "galecast",
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
+               # delete checkpoint files once their data is garbage-collected
+               .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**JOB_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
