@@ -20,9 +20,10 @@ from galecast.operators.ordered import fixed, with_previous
 SLOT_BITS = 22
 #: Shares of all documents between which a term's document frequency lies.
 BAND = (0.001, 0.05)
-SUBSETS = 32
-#: A subset has one in so many terms of the lexicon.
-SUBSET_SHARE = 32
+#: Subsets of each size: a 16th, 64th, 256th and 1024th of the lexicon, so that texts of any
+#: length have some with few of their terms.  Slots are hashes, so their bits choose at random.
+SUBSETS = 16
+SIZES = 4
 
 
 def term_slots(text: Column) -> Column:
@@ -56,11 +57,16 @@ def with_signature(df: DataFrame, text: str, lexicon: list[int], name: str) -> D
     def hashed(terms: Column) -> Column:
         return F.when(F.size(terms) > 0, F.hash(terms))
 
-    def subset(k: int) -> Column:
-        return F.filter("_terms", lambda slot: F.pmod(F.hash(slot, F.lit(k)), F.lit(SUBSET_SHARE)) == 0)
+    def subset(size: int, k: int) -> Column:
+        return F.filter(f"_terms{size}", lambda slot: slot.bitwiseAND(F.lit(16 * 4**size - 1)) == k)
 
-    return (df.withColumn("_subsets", F.array(F.col("_terms"), *map(subset, range(SUBSETS))))
-            .withColumn(name, F.transform("_subsets", hashed)).drop("_slots", "_terms", "_subsets"))
+    for size in range(SIZES):
+        df = df.withColumn(f"_terms{size}", F.filter(f"_terms{size - 1}" if size else "_terms",
+                                                     lambda slot: slot.bitwiseAND(F.lit(16 * 4**size - 16)) == 0))
+    subsets = [subset(size, k) for size in range(SIZES) for k in range(SUBSETS)]
+    return (df.withColumn("_subsets", F.array(F.col("_terms"), *subsets))
+            .withColumn(name, F.transform("_subsets", hashed))
+            .drop("_slots", "_terms", "_subsets", *(f"_terms{size}" for size in range(SIZES))))
 
 
 def fingerprint(signature: Column) -> Column:
