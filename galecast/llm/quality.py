@@ -119,13 +119,14 @@ def _score(batches: Iterator[pa.RecordBatch], model) -> Iterator[pa.RecordBatch]
 
 
 def score_quality(docs: DataFrame, weights: np.ndarray | None) -> DataFrame:
-    """Adds ``score`` to ``docs``: how likely the text has label 1, from 0 to 1.
+    """Adds ``score`` to ``docs``, or replaces it: how likely the text has label 1, from 0 to 1.
 
     Null and empty texts get the score of a text without words.  Without a
     model nothing speaks against any text, and every score is 1.
     """
     if weights is None:
         return docs.withColumn("score", F.lit(1.0))
+    docs = docs.drop("score")
     model = docs.sparkSession.sparkContext.broadcast(weights)
     schema = docs.select("*", F.lit(0.0).alias("score")).schema
     return docs.mapInArrow(lambda batches: _score(batches, model), schema)

@@ -14,6 +14,7 @@ from galecast.llm.languages import identify_languages, train_language_model
 from galecast.llm.near_duplicates import near_duplicate_groups
 from galecast.llm.packing import pack_documents
 from galecast.llm.quality import score_quality, train_quality_model
+from galecast.llm.repeated_text import remove_repeated_text
 from galecast.llm.url_filters import Rule, build_cascade, judge_urls, url_host
 
 URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
@@ -84,3 +85,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_stability(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of each document, compared with those of an edited text and of the next document."""
     return compare_with_edits(_documents(spark, folder))
+
+
+def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document once passages that occur earlier in the corpus are cut."""
+    return (remove_repeated_text(_documents(spark, folder))
+            .select("doc_id", (F.length("kept") + F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]))
+                    .cast("long").alias("n_bytes"),
+                    F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
+                    F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
