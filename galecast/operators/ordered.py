@@ -24,12 +24,25 @@ from pyspark.sql import functions as F
 
 from galecast.session import shared_dir
 
+DELETE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def fixed(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` so that every reader sees the same rows in the same
-    partitions (see the module note on range exchanges)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    partitions (see the module note on range exchanges).
+
+    Shuffle files of the plan behind it go at once: its rows are read from the
+    checkpoint from here on, and long jobs would otherwise fill the disks.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(DELETE_SHUFFLE_FILES, "false")
+    spark.conf.set(DELETE_SHUFFLE_FILES, "true")
+    try:
+        # a plan takes over the setting when it is made, hence the select
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(DELETE_SHUFFLE_FILES, before)
 
 
 def with_global_position(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None,
