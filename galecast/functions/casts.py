@@ -25,6 +25,16 @@ WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u
                     "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
+def json_document(c: Column) -> Column:
+    """The text if it is one JSON value with nothing after it, else null.
+
+    JSON readers stop after the first value, so the text is read as a member
+    that another one follows.
+    """
+    wrapped = F.concat(F.lit('{"text":'), c, F.lit(',"end":0}'))
+    return F.when(F.json_object_keys(wrapped) == F.array(F.lit("text"), F.lit("end")), c)
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space (Unicode aware)."""
     return F.btrim(c, F.lit(WHITESPACE_CHARS))

@@ -48,8 +48,14 @@ class Lake:
 
     @classmethod
     def for_run(cls, spark: SparkSession, label: str) -> "Lake":
-        """A fresh lake under the cluster's shared folder, for one job run."""
+        """A fresh lake under the cluster's shared folder, for one job run.
+
+        It goes when the application ends; a lake to keep has a root of its own.
+        """
         root = os.path.join(shared_dir(spark), "lake", f"{label}-{uuid.uuid4().hex[:12]}")
+        fs, path = _fs(spark, root)
+        fs.mkdirs(path)
+        fs.deleteOnExit(path)
         return cls(spark, root)
 
     def path(self, layer: str, name: str) -> str:
@@ -95,7 +101,11 @@ class Lake:
 
     # -- versioned keyed tables ---------------------------------------------
     def versions(self, layer: str, name: str) -> list[str]:
-        return [c for c in list_children(self.spark, self.path(layer, name)) if c.startswith("v=")]
+        """Committed versions: a folder without its success marker was left by
+        an interrupted write, is never read, and is written anew."""
+        path = self.path(layer, name)
+        return [c for c in list_children(self.spark, path)
+                if c.startswith("v=") and path_exists(self.spark, f"{path}/{c}/_SUCCESS")]
 
     def latest_version(self, layer: str, name: str) -> str | None:
         found = self.versions(layer, name)

@@ -129,7 +129,7 @@ def serving_publish(lake: Lake, published: DataFrame, as_of: dt.datetime) -> Dat
     adv = silver_table(lake, "advisories")
     snap_in = serving.latest_storm_snapshot(adv)
     snap_old = lake.read_latest("serving", "storms", SNAPSHOT_SCHEMA)
-    _, n_storms = lake.write_version(serving.snapshot_upsert(snap_old, snap_in), "serving", "storms")
+    lake.write_version(serving.snapshot_upsert(snap_old, snap_in), "serving", "storms")
     n_storms = snap_in.count()
 
     track_old = lake.read("serving", "storm_track", TRACK_SCHEMA, optional=True)
@@ -231,24 +231,31 @@ def latest_features(gold: DataFrame) -> DataFrame:
     return newest.select("region", "grade", "series", "week", *features.FEATURE_COLUMNS)
 
 
-def signal_job(gold: DataFrame, model_path: str, lake: Lake, as_of: dt.datetime,
+def new_signal(gold: DataFrame, model_path: str, as_of: dt.datetime,
                threshold: float = serving.DEFAULT_THRESHOLD) -> DataFrame:
-    """Score the newest feature row and append a BUY/WAIT signal to the log.
+    """BUY or WAIT for the newest feature row; no row without features or a saved model.
 
-    Skips (no row, no log entry) without features or without a saved model.
+    A feature that is missing there counts as 0: no storm, or no earlier price to compare with.
     """
-    spark = lake.spark
+    spark = gold.sparkSession
     if not model_available(spark, model_path):
         return spark.createDataFrame([], SIGNAL_SCHEMA)
-    newest = latest_features(gold)
-    scored = ml.score(load_model(model_path), newest.withColumns(
-        {c: F.col(c).cast("double") for c in features.FEATURE_COLUMNS}), "p")
-    bag = F.create_map(*[x for c in features.FEATURE_COLUMNS for x in (F.lit(c), F.col(c).cast("double"))])
-    signal = scored.select(serving.signal_of(F.col("p"), threshold).alias("signal"),
-                           F.bround("p", 4).alias("probability"), F.lit(threshold).cast("double").alias("threshold"),
-                           bag.alias("features"), F.lit(as_of).cast("timestamp").alias("created_at"))
-    lake.append(signal, "serving", "signals", SIGNAL_SCHEMA)
-    return lake.read("serving", "signals", SIGNAL_SCHEMA)
+    value = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
+    newest = latest_features(gold).withColumns({c: value(c) for c in features.FEATURE_COLUMNS})
+    scored = ml.score(load_model(model_path), newest, "p")
+    bag = F.create_map(*[x for c in features.FEATURE_COLUMNS for x in (F.lit(c), F.col(c))])
+    return scored.select(serving.signal_of(F.col("p"), threshold).alias("signal"),
+                         F.bround("p", 4).alias("probability"), F.lit(threshold).cast("double").alias("threshold"),
+                         bag.alias("features"), F.lit(as_of).cast("timestamp").alias("created_at"))
+
+
+def signal_job(gold: DataFrame, model_path: str, lake: Lake, as_of: dt.datetime,
+               threshold: float = serving.DEFAULT_THRESHOLD) -> DataFrame:
+    """Append the signal of the newest feature row to the log, if there is one."""
+    signal = new_signal(gold, model_path, as_of, threshold)
+    if model_available(lake.spark, model_path):
+        lake.append(signal, "serving", "signals", SIGNAL_SCHEMA)
+    return lake.read("serving", "signals", SIGNAL_SCHEMA, optional=True)
 
 
 def walk_forward_backtest(gold: DataFrame, lake: Lake | None, as_of: dt.datetime, k: int = 5,

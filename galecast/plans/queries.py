@@ -42,19 +42,12 @@ def _saved_model(spark: SparkSession, inp: Inputs):
 
 
 # -- scalar functions over the tables ------------------------------------------
-MAX_BROADCAST_SITES = 100_000
-
-
 def haversine_km(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle distance between every valid facility and weather site."""
     inp = Inputs(spark, folder)
     fac = inp.silver_facilities().select("refinery_id", F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
     sites = inp.table("weather_sites").select("site_name", F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))
-    # Every pair is the result, so the product is the work itself.  The site
-    # list is a short list of forecast locations; it is broadcast only after
-    # its row count is checked, otherwise the planner picks the strategy.
-    if sites.count() <= MAX_BROADCAST_SITES:
-        sites = F.broadcast(sites)
+    # every pair is the result; the site list is short and fixed
     return fac.crossJoin(sites).select(
         "refinery_id", "site_name", geo.haversine_km(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("distance_km"))
 
@@ -472,10 +465,9 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Score the newest feature row and log a BUY or WAIT signal."""
+    """Score the newest feature row with the saved model, if there is one, and log a BUY or WAIT signal."""
     inp = Inputs(spark, folder)
-    _, path = _saved_model(spark, inp)
-    return jobs.signal_job(inp.gold(), path, Lake.for_run(spark, "signal_job"), inp.as_of)
+    return jobs.signal_job(inp.gold(), _model_path(spark, folder), Lake.for_run(spark, "signal_job"), inp.as_of)
 
 
 def latest_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -656,10 +648,9 @@ def stream_gated_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Feature rebuild (and signal) only for polls that hold a real advisory."""
     from galecast.streaming import jobs as sj
     inp = Inputs(spark, folder)
-    path = _model_path(spark, folder)
     return sj.stream_gated_refresh(spark, _landed(folder, "advisory_feeds"), inp,
                                    Lake.for_run(spark, "stream_gated_refresh"),
-                                   model_path=path if jobs.model_available(spark, path) else None)
+                                   model_path=_model_path(spark, folder))
 
 
 def stream_weekly_storm_summary(spark: SparkSession, folder: str) -> DataFrame:

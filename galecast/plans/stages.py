@@ -39,6 +39,10 @@ class Inputs:
         self.materialize = materialize
         self._written: dict[str, DataFrame] = {}
 
+    def fresh(self) -> "Inputs":
+        """The same folder with nothing built yet, to read tables as they are now."""
+        return Inputs(self.spark, self.folder, self.as_of, self.block_lines, self.materialize)
+
     @cached_property
     def stage_lake(self) -> Lake:
         return Lake.for_run(self.spark, "stages")

@@ -44,8 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder shared by the cluster for checkpoints and written tables.
 
     Uses the session's ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder).  Only when neither is set, as in local runs and tests, a fresh
-    folder is created and registered as the checkpoint folder.
+    folder).  When neither is set, a local session gets a fresh folder, which
+    becomes its checkpoint folder; on a cluster that is an error, as executors
+    would write to their own disks.
     """
     chosen = spark.conf.get("galecast.shared.dir", None)
     if chosen:
@@ -58,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
             sc.setCheckpointDir(root)
     elif sc.getCheckpointDir():
         root = sc.getCheckpointDir().rstrip("/")
+    elif not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     else:
         root = tempfile.mkdtemp(prefix="galecast-")
         sc.setCheckpointDir(os.path.join(root, "checkpoints"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from galecast.functions.casts import strip_ws
 from galecast.functions.text import storm_name_from_title
 
 # Phrase of the off-season placeholder item, matched in lower case.
@@ -42,12 +43,15 @@ def parse_documents(feeds: DataFrame, body_col: str = "body", prefix: str = "adv
     parsed = feeds.withColumns({
         "_doc": F.from_xml(F.col(body_col), _doc_schema(prefix),
                            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}),
-        "_raw_items": F.regexp_extract_all(F.col(body_col), F.lit(_ITEM_RE), 0),
-        "_root": F.regexp_extract(F.col(body_col), _ROOT_TAG_RE, 1),
+        "_plain": F.regexp_replace(F.col(body_col), r"(?s)<!--.*?-->", ""),
+    }).withColumns({
+        "_raw_items": F.regexp_extract_all(F.col("_plain"), F.lit(_ITEM_RE), 0),
+        "_root": F.regexp_extract(F.col("_plain"), _ROOT_TAG_RE, 1),
     })
-    body = F.col(body_col)
+    body = F.col("_plain")
     unreadable = (body.isNull() | (F.trim(body) == "") | F.col("_doc").isNull()
-                  | F.col("_doc._corrupt_record").isNotNull())
+                  | F.col("_doc._corrupt_record").isNotNull()
+                  | body.rlike(r"</rss\s*>\s*[^\s<]|</rss\s*>\s*<[^?]"))  # text or an element after the root
     has_channel = (F.col("_root") == "rss") & (F.col("_doc.channel").isNotNull() | body.rlike(r"<channel[\s/>]"))
     status = F.when(unreadable, "unreadable").when(~has_channel, "no_channel").otherwise("ok")
     return parsed.withColumn("_status", status)
@@ -57,9 +61,7 @@ def _items(docs: DataFrame, prefix: str) -> DataFrame:
     """One row per item of readable documents, with its position and raw XML."""
     ok = docs.where(F.col("_status") == "ok")
     exploded = ok.select("*", F.posexplode(F.coalesce(F.col("_doc.channel.item"), F.array())).alias("_pos", "_item"))
-    raw = F.when(F.size("_raw_items") == F.size(F.coalesce(F.col("_doc.channel.item"), F.array())),
-                 F.element_at("_raw_items", F.col("_pos") + 1))
-    return exploded.withColumn("_item_xml", raw)
+    return exploded.withColumn("_item_xml", F.get("_raw_items", F.col("_pos")))
 
 
 def advisory_rows(feeds: DataFrame, prefix: str = "adv") -> DataFrame:
@@ -70,7 +72,7 @@ def advisory_rows(feeds: DataFrame, prefix: str = "adv") -> DataFrame:
     """
     items = _items(parse_documents(feeds, prefix=prefix), prefix)
     def it(name: str) -> Column:
-        return F.coalesce(F.col("_item").getField(name), F.lit(""))
+        return strip_ws(F.coalesce(F.col("_item").getField(name), F.lit("")))
 
     out = items.where(~is_placeholder(F.col("_item.title"))).select(
         F.col("feed_id").cast("bigint").alias("feed_id"),

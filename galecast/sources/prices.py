@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galecast.functions.casts import as_date, as_decimal_double, is_decimal_text
+from galecast.functions.casts import as_date, as_decimal_double, is_decimal_text, json_document
 
 _BODY_SCHEMA = "response STRUCT<data: ARRAY<STRUCT<period: STRING, value: STRING>>>"
 
@@ -21,7 +21,7 @@ def elements(payloads: DataFrame) -> DataFrame:
 
     Adds ``period`` and ``value`` (JSON null -> null) to the payload columns.
     """
-    parsed = payloads.withColumn("_j", F.from_json("body", _BODY_SCHEMA))
+    parsed = payloads.withColumn("_j", F.from_json(json_document(F.col("body")), _BODY_SCHEMA))
     return (parsed.select("*", F.explode(F.col("_j.response.data")).alias("_e"))
             .withColumns({"period": F.col("_e.period"), "value": F.col("_e.value")})
             .drop("_j", "_e"))

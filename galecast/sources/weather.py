@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galecast.functions.casts import json_document
+
 _BODY_SCHEMA = ("current STRUCT<time: STRING, weather_code: STRING, is_day: STRING, temperature_2m: STRING>, "
                 "daily STRUCT<sunrise: ARRAY<STRING>, sunset: ARRAY<STRING>>")
 
@@ -22,8 +24,9 @@ def weather_rows(payloads: DataFrame, sites: DataFrame) -> DataFrame:
     is_day (1 if absent), temperature_c, local_time, sunrise and sunset (first
     element, null if absent or empty); all null otherwise.
     """
-    body = F.from_json("body", _BODY_SCHEMA)
-    p = payloads.withColumns({"_j": body, "ok": F.json_object_keys("body").isNotNull(),
+    whole = json_document(F.col("body"))
+    body = F.from_json(whole, _BODY_SCHEMA)
+    p = payloads.withColumns({"_j": body, "ok": F.json_object_keys(whole).isNotNull(),
                               "_site_key": F.lower("site_name")})
     s = sites.select(F.lower("site_name").alias("_site_key"), F.col("site_name").alias("_site_name"),
                      "region", "utc_offset_min")

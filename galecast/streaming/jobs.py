@@ -99,7 +99,7 @@ PRICE_DEDUP_SCHEMA = flat_schema(
 
 
 def stream_price_dedup(spark: SparkSession, source: str, series: DataFrame, lake: Lake,
-                       watermark: str = "30 days", max_files: int | None = None) -> DataFrame:
+                       max_files: int | None = None) -> DataFrame:
     """Each (series, week) once: the candidate with the earliest ingest time
     (ties to the smaller payload id), however late a repeat arrives.
 
@@ -126,7 +126,7 @@ def stream_price_dedup(spark: SparkSession, source: str, series: DataFrame, lake
         _write_batch(winners, lake, "serving", "price_weeks", batch_id, PRICE_DEDUP_SCHEMA)
         best.unpersist()
 
-    _run(rows.withWatermark("ingested_at", watermark), lake, "price_dedup", handle)
+    _run(rows, lake, "price_dedup", handle)
     return keep_first(_read_batches(lake, "serving", "price_weeks", PRICE_DEDUP_SCHEMA), keys, order)
 
 
@@ -147,7 +147,7 @@ def stream_snapshot_upsert(spark: SparkSession, source: str, lake: Lake, max_fil
         stored = lake.read_latest("serving", "storm_state", SNAPSHOT_STATE_SCHEMA)
         merged = keep_first(stored.unionByName(incoming), ["storm_id"], [F.desc(c) for c in _SNAPSHOT_ORDER])
         lake.write_version(merged, "serving", "storm_state", tag=batch_id)
-        track_old = _read_batches(lake, "serving", "storm_track", jobs.TRACK_SCHEMA)
+        track_old = _read_batches(lake, "serving", "storm_track", jobs.TRACK_SCHEMA, before=batch_id)
         new_points = serving.insert_if_absent(serving.track_points(adv), track_old, ["storm_id", "pub_date"])
         _write_batch(new_points, lake, "serving", "storm_track", batch_id, jobs.TRACK_SCHEMA)
 
@@ -162,7 +162,9 @@ def stream_gated_refresh(spark: SparkSession, source: str, inputs, lake: Lake, m
     holds a real advisory; batches of placeholders or rejects do nothing.
 
     ``inputs`` (:class:`~galecast.plans.stages.Inputs`) supplies the history,
-    prices and facilities, read whole at each rebuild.
+    prices and facilities, read whole at each rebuild.  The signal of a batch
+    has its own folder, so a replay replaces it, and a model that is saved
+    later is used from then on.
     """
     as_of = as_of or inputs.as_of
 
@@ -174,11 +176,13 @@ def stream_gated_refresh(spark: SparkSession, source: str, inputs, lake: Lake, m
         if not triggered:
             return
         live = clean.clean_advisories(_read_batches(lake, "raw", "advisories", RAW_ADVISORY_SCHEMA))
-        points = clean.union_live_history(live, inputs.silver_history())
-        gold = features.build_gold(points, inputs.silver_prices(), inputs.silver_facilities())
+        now = inputs.fresh()
+        points = clean.union_live_history(live, now.silver_history())
+        gold = features.build_gold(points, now.silver_prices(), now.silver_facilities())
         lake.overwrite(gold, "gold", "features")
         if model_path is not None:
-            jobs.signal_job(lake.read("gold", "features"), model_path, lake, as_of)
+            signal = jobs.new_signal(lake.read("gold", "features"), model_path, as_of)
+            _write_batch(signal, lake, "serving", "signals", batch_id, jobs.SIGNAL_SCHEMA)
 
     _run(read_landed(spark, source, FEED_SCHEMA, max_files), lake, "gated_refresh", handle)
     if not lake.exists("gold", "features"):
@@ -249,7 +253,10 @@ def stream_buy_alerts(spark: SparkSession, source: str, lake: Lake, max_files: i
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, lake, "raw", "signal_log", batch_id, log_schema)
         log = _read_batches(lake, "raw", "signal_log", log_schema)
-        since = batch.agg(F.min("created_at")).scalar()
+        first = batch.agg(F.min("created_at")).first()[0]
+        if first is None:  # an empty file changes nothing
+            return
+        since = F.lit(first)
         old = lake.read_latest("serving", "buy_alerts", ALERT_SCHEMA)
         kept = old.where(F.col("created_at") < since)
         # Predecessors of the affected rows may lie before ``since``; derive

@@ -7,7 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from galecast.operators import proximity
-from tests.plain_model import haversine
+
+
+def haversine(lat1, lon1, lat2, lon2):
+    """Kilometres between two points on a sphere of 6371 km, by the angle between their unit vectors."""
+    def vector(lat, lon):
+        lat, lon = math.radians(lat), math.radians(lon)
+        return math.cos(lat) * math.cos(lon), math.cos(lat) * math.sin(lon), math.sin(lat)
+    return 6371.0 * 2 * math.asin(min(1.0, math.dist(vector(lat1, lon1), vector(lat2, lon2)) / 2))
 
 
 def _points(spark, rows):
