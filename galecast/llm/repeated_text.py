@@ -15,7 +15,10 @@ the depth each time and touching only groups that are still tied.  Strings
 with the same rank at full depth have a common prefix of LENGTH bytes.
 
 A mark may be frequent without limit.  Its runs are then spread over several
-shards, and strings that come first in a shard are merged across shards.
+shards, and the strings that come first in each are merged across shards:
+ordered by a hash of their bytes, they are cut into ranges, which meet in
+parallel, and each string is looked up by binary search among those that start
+earlier.
 """
 
 from __future__ import annotations
@@ -137,8 +140,8 @@ def sort_strings(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np
     return order, rank[:n]
 
 
-def _sort_shard(shard: pa.Table) -> pa.Table:
-    """Strings of a shard that start earlier in it, as runs; and first ones that other shards may have too."""
+def _sort_shard(shard: pa.Table, ranges: int) -> pa.Table:
+    """Strings of a shard that start earlier in it, as runs; and, packed by range, first ones that other shards may have."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
     texts = [t for t in shard.column("text").to_pylist()]
     sizes = np.array([len(t) for t in texts], dtype=np.int64)
@@ -165,11 +168,32 @@ def _sort_shard(shard: pa.Table) -> pa.Table:
         if here.any():
             piece = data[lo:lo + BLOCK + LENGTH]
             content[here] = _substring_hashes(piece, left[here] - lo, left[here] - lo + LENGTH)
-    mark = shard.column("mark").to_numpy()[owner]
-    both = np.concatenate([begins, left])
-    return pa.table({"doc_id": doc[both], "start": start[both], "size": np.concatenate([lengths, np.ones(len(left), np.int64)]),
-                     "mark": mark[both], "content": pa.array(np.concatenate([np.zeros(len(begins), np.uint64), content]).view(np.int64),
-                                                             mask=np.arange(len(both)) < len(begins))})
+    strings = np.stack([content, shard.column("mark").to_numpy()[owner][left].view(np.uint64), doc[left].view(np.uint64),
+                        start[left].astype(np.uint64)])[:, np.argsort(content, kind="stable")]
+    cuts = np.searchsorted(strings[0], _range_ends(ranges), side="right")
+    parts = [(k, strings[:, lo:hi].tobytes()) for k, (lo, hi) in enumerate(zip(np.append(0, cuts), np.append(cuts, len(left)))) if hi > lo]
+    none = [None] * len(parts)
+    return pa.table({"doc_id": pa.array([*doc[begins].tolist(), *none], pa.int64()), "start": pa.array([*start[begins].tolist(), *none], pa.int64()),
+                     "size": pa.array([*lengths.tolist(), *none], pa.int64()),
+                     "range": pa.array([None] * len(begins) + [k for k, _ in parts], pa.int64()),
+                     "strings": pa.array([None] * len(begins) + [x for _, x in parts], pa.binary())})
+
+
+def _range_ends(ranges: int) -> np.ndarray:
+    """Last hash of each of so many even ranges but the last."""
+    return np.array([2**64 * k // ranges - 1 for k in range(1, ranges)], dtype=np.uint64)
+
+
+def _merge_range(shards: pa.Table) -> pa.Table:
+    """Strings that start earlier in another shard."""
+    found = np.concatenate([np.frombuffer(x, np.uint64).reshape(4, -1) for x in shards.column("strings").to_pylist()], axis=1)
+    content, mark, doc, start = found[:, np.lexsort((found[3], found[2].view(np.int64), found[1], found[0]))]
+    # the first of equal ones starts earliest; marks tell apart strings whose hashes collide
+    key = mix64(mark) + content
+    order = np.argsort(key, kind="stable")
+    first = np.searchsorted(key[order], key[order], side="left") == np.arange(len(key))
+    gone = order[~first]
+    return pa.table({"doc_id": doc[gone].view(np.int64), "start": start[gone].view(np.int64), "size": np.ones(len(gone), np.int64)})
 
 
 def _remove(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
@@ -220,14 +244,15 @@ def remove_repeated_text(docs: DataFrame, shard_bytes: int = SHARD_BYTES, as_tex
              .select("first.*", "mark", (parts > 1).alias("spread"),
                      F.pmod(F.xxhash64("mark", F.pmod(F.xxhash64("first"), parts)), F.lit(shards)).alias("shard"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("shard", "mark", "spread", "start", "size")).alias("runs")))
+    spread = mixed.where(parts > 1).agg(F.sum(parts)).first()[0] or 1
     sorted_shards = fixed(docs.join(dealt, "doc_id")
                           .mapInArrow(_cut_runs, "shard long, mark long, spread boolean, doc_id long, start long, text binary")
-                          .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, size long, mark long, content long"))
-    left = sorted_shards.where("content IS NOT NULL")
-    earliest = left.groupBy("mark", "content").agg(F.min(F.struct("doc_id", "start")).alias("first"))
-    across = left.join(earliest, ["mark", "content"]).where("struct(doc_id, start) > first").select("doc_id", "start", "size")
+                          .groupBy("shard").applyInArrow(lambda shard: _sort_shard(shard, spread),
+                                                         "doc_id long, start long, size long, range long, strings binary"))
+    across = (sorted_shards.where("range IS NOT NULL").select("range", "strings").groupBy("range")
+              .applyInArrow(_merge_range, "doc_id long, start long, size long"))
 
-    gone = (copies.union(sorted_shards.where("content IS NULL").select("doc_id", "start", "size")).union(across)
+    gone = (copies.union(sorted_shards.where("range IS NULL").select("doc_id", "start", "size")).union(across)
             .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("runs")))
     return docs.join(gone, "doc_id", "left").mapInArrow(
         lambda batches: _remove(batches, as_text),
