@@ -25,11 +25,11 @@ from galecast.llm.text_arrays import utf8
 from galecast.operators.ordered import fixed, with_global_position
 
 #: Words remembered by a worker.
-CACHE_ENTRIES = 1 << 19
+CACHE_ENTRIES = 1 << 20
 
 
 class WordIds(dict):
-    """Ids of words under a tokenizer that drops white space, as little-endian unsigned 32-bit integers.
+    """Ids of words under a tokenizer that drops white space and case, as little-endian unsigned 32-bit integers.
 
     Words are split at ASCII white space, which never joins two tokens, and
     each new one is encoded once.  New words go to the tokenizer together,
@@ -58,6 +58,8 @@ class WordIds(dict):
                 start = end + 4
 
     def encode(self, text: bytes) -> bytes:
+        if b"<" not in text:  # which may begin a special token, where case counts
+            text = text.lower()
         words = text.split()
         try:
             return b"".join(map(self.__getitem__, words))
