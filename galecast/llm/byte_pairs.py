@@ -4,7 +4,8 @@ A text is cut into pieces by the vocabulary's split pattern.  The bytes of a
 piece form a doubly linked list of symbols; a priority queue of merge ranks
 gives the next pair to join, leftmost first among equals, and entries whose
 pair has changed meanwhile are skipped.  Decoding concatenates vocabulary
-strings.  Pieces recur, so each Python worker remembers the ids of recent ones.
+strings.  Words recur, alone and with punctuation, so each Python worker
+remembers the ids of recent runs and pieces.
 """
 
 from __future__ import annotations
@@ -15,13 +16,14 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-#: Runs remembered by a worker.
+#: Runs and pieces remembered by a worker, each.
 CACHE_ENTRIES = 1 << 19
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -47,6 +49,7 @@ class BytePairs(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        self.pieces: dict[str, bytes] = {}
         spec = json.loads(definition)
         vocab = spec["model"]["vocab"]
         symbols = byte_symbols()
@@ -62,38 +65,47 @@ class BytePairs(dict):
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece."""
         ids = [self.byte_ids[b] for b in piece]
-        n, ranks = len(ids), self.ranks
-        if n == 1:
-            return ids
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        current = [ranks.get(ids[k] << 32 | ids[k + 1], -1) for k in range(n - 1)] + [-1]
-        queue = [rank << 32 | k for k, rank in enumerate(current) if rank >= 0]
+        n, ranks, merged = len(ids), self.ranks, self.merged
+        # the queue entry of each symbol and the one after it: rank, then place; -1 if they do not merge
+        current = [ranks[pair] << 32 | k if (pair := a << 32 | b) in ranks else -1 for k, (a, b) in enumerate(zip(ids, ids[1:]))]
+        current.append(-1)
+        queue = [entry for entry in current if entry >= 0]
         heapify(queue)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         while queue:
             entry = heappop(queue)
             k = entry & 0xFFFFFFFF
-            if current[k] != entry >> 32:
+            if current[k] != entry:
                 continue
             gone = after[k]
-            ids[k], ids[gone], current[gone] = self.merged[current[k]], -1, -1
+            ids[k] = new = merged[entry >> 32]
+            ids[gone] = current[gone] = current[k] = -1
             after[k] = right = after[gone]
-            current[k] = -1
             if right < n:
                 before[right] = k
-                current[k] = rank = ranks.get(ids[k] << 32 | ids[right], -1)
-                if rank >= 0:
-                    heappush(queue, rank << 32 | k)
+                if (pair := new << 32 | ids[right]) in ranks:
+                    current[k] = entry = ranks[pair] << 32 | k
+                    heappush(queue, entry)
             left = before[k]
             if left >= 0:
-                current[left] = rank = ranks.get(ids[left] << 32 | ids[k], -1)
-                if rank >= 0:
-                    heappush(queue, rank << 32 | left)
+                current[left] = -1
+                if (pair := ids[left] << 32 | new) in ranks:
+                    current[left] = entry = ranks[pair] << 32 | left
+                    heappush(queue, entry)
         return [i for i in ids if i >= 0]
 
+    def piece_ids(self, piece: str) -> bytes:
+        ids = self.pieces.get(piece)
+        if ids is None:
+            if len(self.pieces) > CACHE_ENTRIES:
+                self.pieces.clear()
+            found = self.merge(piece.encode())
+            self.pieces[piece] = ids = pack(f"<{len(found)}I", *found)
+        return ids
+
     def __missing__(self, run: str) -> bytes:
-        ids = [i for piece in PIECE.findall(run) for i in self.merge(piece.encode())]
-        self[run] = out = np.array(ids, dtype="<u4").tobytes()
-        return out
+        self[run] = ids = b"".join(map(self.piece_ids, PIECE.findall(run)))
+        return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""

@@ -153,11 +153,16 @@ def _predict(batches: Iterator[pa.RecordBatch], shared) -> Iterator[pa.RecordBat
             run_cuts = np.searchsorted(runs, cuts)
             for k, text in enumerate(texts[first:last]):
                 total = votes[k].sum()
-                if not total or not any(c.isalpha() for c in text.decode()):
+                if not text or not any(c.isalpha() for c in text.decode()):
                     names.append(UNDETERMINED)
                     scores.append(0.0)
                     spans.append([])
                     continue
+                if not total:  # letters of no listed script: the text is one span
+                    names.append(model.names[model.grams[_grams(np.frombuffer(text, np.uint8))].sum(axis=0).argmax()])
+                    scores.append(1.0)
+                    spans.append([{"first_word": 0, "lang": names[-1]}])
+                    continue
                 names.append(model.names[votes[k].argmax()])
                 scores.append(votes[k].max() / total)
                 own = runs[run_cuts[k]:run_cuts[k + 1]]

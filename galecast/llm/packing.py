@@ -10,10 +10,12 @@ finds its own by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,21 @@ from galecast.operators.ordered import fixed, with_global_position
 #: Words remembered by a worker.
 CACHE_ENTRIES = 1 << 20
 
+#: Words of printable ASCII, which a tokenizer's normalisation leaves alone but for case, without
+#: apostrophes, which may begin a contraction, and ``<``, which may begin a special token.
+PLAIN_WORD = re.compile(rb"[!-&(-;=-~]+")
+#: What such words are split into: letters, single digits, and the rest.
+PLAIN_PART = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
+
 
 class WordIds(dict):
-    """Ids of words under a tokenizer that drops white space and case, as little-endian unsigned 32-bit integers.
+    """Ids of words under a tokenizer that drops white space and case and splits words into letters, digits and the
+    rest, as little-endian unsigned 32-bit integers.
 
     Words are split at ASCII white space, which never joins two tokens, and
-    each new one is encoded once.  New words go to the tokenizer together,
-    with a special token between them that shows where each ends.
+    each new one is encoded once.  The parts of plain words go straight to the
+    tokenizer's model.  Other new words go to the whole tokenizer together, with a
+    special token between them that shows where each ends.
     """
 
     def __init__(self, definition: str):
@@ -41,10 +51,28 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.parts: dict[str, bytes] = {}
         added = self.tokenizer.get_added_tokens_decoder()
         self.cut, self.between = next(((i, t.content) for i, t in sorted(added.items()) if t.special), (None, None))
 
+    def part_ids(self, part: str) -> bytes:
+        ids = self.parts.get(part)
+        if ids is None:
+            if len(self.parts) > CACHE_ENTRIES:
+                self.parts.clear()
+            found = [token.id for token in self.model.tokenize(part)]
+            self.parts[part] = ids = pack(f"<{len(found)}I", *found)
+        return ids
+
     def learn(self, words: list[bytes]) -> None:
+        other = []
+        for word in words:
+            if PLAIN_WORD.fullmatch(word):
+                self[word] = b"".join(map(self.part_ids, PLAIN_PART.findall(word.decode().lower())))
+            else:
+                other.append(word)
+        words = other
         texts = [word.decode() for word in words]
         joined = [k for k, text in enumerate(texts) if self.between and self.between not in text]
         for k in set(range(len(texts))) - set(joined):

@@ -26,6 +26,8 @@ def test_language_spans_of_mixed_texts(spark, docs_of):
     train = spark.createDataFrame([(one * 5, "en"), (two * 5, "de"), ("кот сидит на окне " * 5, "ru"), (None, "en")], "text string, lang string")
     model = train_language_model(train)
     texts = [one, two, one * 2 + two, "кот", "12 !?", None, ""]
+    odd = identify_languages(docs_of(["ｆｕｌｌ ｗｉｄｔｈ", "µ", "— 5 «»"]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred in model.names for r in odd] == [True, True, False]
     got = {r.doc_id: (r.lang_pred, [s.lang for s in r.spans]) for r in identify_languages(docs_of(texts), model).collect()}
     assert got == {0: ("en", ["en"]), 1: ("de", ["de"]), 2: ("en", ["en", "de"]), 3: ("ru", ["ru"]), 4: ("und", []), 5: ("und", []), 6: ("und", [])}
     assert train_language_model(train.where("false")) is None
