@@ -245,7 +245,8 @@ def remove_repeated_text(docs: DataFrame, shard_bytes: int = SHARD_BYTES, as_tex
                      F.pmod(F.xxhash64("mark", F.pmod(F.xxhash64("first"), parts)), F.lit(shards)).alias("shard"))
              .groupBy("doc_id").agg(F.collect_list(F.struct("shard", "mark", "spread", "start", "size")).alias("runs")))
     spread = mixed.where(parts > 1).agg(F.sum(parts)).first()[0] or 1
-    sorted_shards = fixed(docs.join(dealt, "doc_id")
+    # a repeated row must not bring its runs into a shard twice: the second ones would count as copies of the first
+    sorted_shards = fixed(docs.join(dealt, "doc_id").dropDuplicates(["doc_id"])
                           .mapInArrow(_cut_runs, "shard long, mark long, spread boolean, doc_id long, start long, text binary")
                           .groupBy("shard").applyInArrow(lambda shard: _sort_shard(shard, spread),
                                                          "doc_id long, start long, size long, range long, strings binary"))

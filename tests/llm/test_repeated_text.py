@@ -45,6 +45,17 @@ def test_repeated_rows_null_ids_and_empty_table(docs_of):
     assert remove_repeated_text(docs_of([])).collect() == []
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 21, 300])
+def test_a_repeated_row_keeps_a_passage_that_a_later_document_shares(docs_of, shard_bytes):
+    rng = random.Random(2)
+    own = [" ".join(sentence(rng, 60)) for _ in range(4)]
+    passage = " ".join(sentence(rng, 80))
+    texts = [own[0] + passage + own[1], own[2] + passage + own[3]]
+    rows = remove_repeated_text(docs_of([texts[0], texts[0], texts[1]], [0, 0, 1]), shard_bytes).collect()
+    first, second = string_by_string(texts)
+    assert sorted((r.doc_id, bytes(r.kept), len(r.removed)) for r in rows) == [first, first, second]
+
+
 def test_order_of_strings():
     data = np.frombuffer(bytes(random.Random(4).choices(b"ab", k=3000)) * 2, np.uint8)
     order, rank = sort_strings(data, 100)
