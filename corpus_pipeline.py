@@ -31,7 +31,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The documents that ``groups`` keep; of rows that repeat a doc_id and its text, one."""
+    return (docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+            .select(docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
