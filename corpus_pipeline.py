@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and
 the folder of the input tables.  All but the last return documents again, with
-the same columns.
+the same columns.  Documents without a doc_id cannot be compared with others,
+so only their quality decides whether they stay, and their texts stay whole.
 """
 
 from __future__ import annotations
@@ -30,10 +31,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     return scored.where(F.col("score") >= LEAST_QUALITY).select(docs.columns)
 
 
+def _with_nameless(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """``found`` and the rows of ``docs`` that have no doc_id."""
+    return found.select(docs.columns).union(docs.where("doc_id IS NULL"))
+
+
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that ``groups`` keep; of rows that repeat a doc_id and its text, one."""
-    return (docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-            .select(docs.columns))
+    kept = docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return _with_nameless(kept, docs)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -49,8 +55,8 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has; what is left of a text stays, even if nothing is."""
     cut = remove_repeated_text(docs, as_text=True).select("doc_id", F.col("kept").alias("text")).dropDuplicates(["doc_id"])
-    return (docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
-            .select(docs.columns))
+    left = docs.drop("text", "n_chars").join(cut, "doc_id").withColumn("n_chars", F.char_length("text").cast("long"))
+    return _with_nameless(left, docs)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

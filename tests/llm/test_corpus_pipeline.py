@@ -19,3 +19,9 @@ def test_a_repeated_row_is_packed_once(spark, docs_of, tokenizer_dir, tmp_path):
     once = packed_documents(spark, docs_of(texts, [1, 2]), tmp_path / "once")
     assert [doc for doc, _ in once] == [1, 2]
     assert packed_documents(spark, docs_of([texts[0], *texts], [1, 1, 2]), tmp_path / "twice") == once
+
+
+def test_documents_without_an_id_are_packed(spark, docs_of, tokenizer_dir, tmp_path):
+    rng = random.Random(6)
+    texts = [" ".join(sentence(rng, n)) for n in (50, 60, 70)]
+    assert [doc for doc, _ in packed_documents(spark, docs_of(texts, [None, 4, None]), tmp_path / "in")] == [4, None, None]
