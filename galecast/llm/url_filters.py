@@ -5,7 +5,8 @@ keys that will ever be asked about are known, a second filter can hold exactly
 those, a third the listed keys that the second lets through, and so on until
 nothing is let through wrongly.  The first filter that a key is not in then
 tells for certain whether it is listed.  The filters are constants of the
-query, so pages are judged while they are read, without a join.
+query, so pages are judged while they are read, without a join.  Lists too long
+for that are joined by host instead.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from galecast.operators.ordered import fixed
 
 BITS_PER_KEY = 10
 HASHES = 5
-#: Every task holds the filters; a list that needs more has to be split by host.
+#: Every task holds the filters; a list that needs more is joined.
 MAX_FILTER_BYTES = 64 << 20
 
 
@@ -77,18 +78,19 @@ class Cascade:
         return answer
 
 
-def build_cascade(universe: DataFrame) -> Cascade:
+def build_cascade(universe: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> Cascade | DataFrame:
     """Filters that tell the listed keys of ``universe(key, listed)`` from all others in it.
 
     Keys may repeat; null keys are left out, and a key is listed if any of its rows is.
+    If the filters need more than ``max_bytes``, returns the listed keys as a table ``(key)`` instead.
     """
     keys = fixed(universe.where("key IS NOT NULL").groupBy("key").agg(F.coalesce(F.max("listed"), F.lit(False)).alias("listed")))
     inside, outside = keys.where("listed"), keys.where("NOT listed")
     levels: list[tuple[int, ...]] = []
     while number := inside.count():
         level, size = len(levels), -(-number * BITS_PER_KEY // 64)
-        if 8 * (size + sum(map(len, levels))) > MAX_FILTER_BYTES:
-            raise ValueError(f"filters of {number} keys exceed {MAX_FILTER_BYTES} bytes; split the list by host")
+        if 8 * (size + sum(map(len, levels))) > max_bytes:
+            return keys.where("listed").select("key")
         bit = inside.select(F.explode(F.array(*_bits(F.col("key"), level, 64 * size))).alias("bit"))
         # at most `size` rows, which the check above bounds
         set_words = dict(bit.groupBy(F.floor(F.col("bit") / 64).alias("word"))
@@ -99,7 +101,7 @@ def build_cascade(universe: DataFrame) -> Cascade:
     return Cascade(tuple(levels))
 
 
-def judge_urls(pages: DataFrame, rules: list[Rule], cascade: Cascade) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: list[Rule], cascade: Cascade | DataFrame) -> DataFrame:
     """Adds ``host``, ``path``, ``rule`` and ``verdict`` to ``pages(url, ...)``, replacing columns of these names.
 
     The longest rule that fits decides; without one, a host that the cascade
@@ -109,8 +111,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], cascade: Cascade) -> DataFra
     # Only `url` is read, so columns of the input with these names do not matter.
     judged = pages.withColumns({"host": url_host(F.col("url")), "path": url_path(F.col("url"))})
     host, path = F.col("host"), F.col("path")
-    rule, verdict = F.lit(None).cast("string"), F.when(cascade.contains(host), "block").otherwise("allow")
+    if joined := isinstance(cascade, DataFrame):
+        hosts = cascade.select(F.col("key").alias("listed_host"))
+        key = hosts["listed_host"]
+        judged = judged.join(hosts, judged["host"] == key, "left")
+    listed = key.isNotNull() if joined else cascade.contains(host)
+    rule, verdict = F.lit(None).cast("string"), F.when(listed, "block").otherwise("allow")
     for r in sorted(rules, key=lambda r: len(r.text)):
         rule = F.when(r.fits(host, path), r.text).otherwise(rule)
         verdict = F.when(r.fits(host, path), r.verdict).otherwise(verdict)
-    return judged.withColumns({"rule": rule, "verdict": verdict})
+    judged = judged.withColumns({"rule": rule, "verdict": verdict})
+    return judged.drop(key) if joined else judged

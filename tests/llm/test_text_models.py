@@ -51,6 +51,15 @@ def test_cascade_and_rules(spark):
                                            ("", "", None, got[7].verdict)]
 
 
+def test_hosts_of_a_list_too_long_for_filters(spark):
+    keys = spark.range(2000).select(F.concat(F.lit("h"), F.col("id"), F.lit(".net")).alias("key"), (F.col("id") % 7 == 0).alias("listed"))
+    pages = keys.select("key", "listed", F.concat(F.lit("http://"), "key", F.lit("/a")).alias("url"))
+    got = judge_urls(pages, [Rule("allow", "h7.net", "/")], build_cascade(keys, max_bytes=100))
+    assert got.columns == ["key", "listed", "url", "host", "path", "rule", "verdict"]
+    assert {r.key for r in got.collect() if r.verdict == "block"} == {f"h{k}.net" for k in range(0, 2000, 7) if k != 7}
+    assert got.count() == 2000
+
+
 def test_fingerprints_of_edited_texts(docs_of):
     rng = random.Random(9)
     texts = [" ".join(sentence(rng, 60)) for _ in range(30)] + ODD_TEXTS
