@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from galecast.llm.byte_pairs import encode_documents
 from galecast.llm.exact_duplicates import exact_duplicate_groups
+from galecast.llm.filter_audit import audit_filters
 from galecast.llm.fingerprints import compare_with_edits
 from galecast.llm.languages import identify_languages, train_language_model
 from galecast.llm.near_duplicates import near_duplicate_groups
 from galecast.llm.packing import pack_documents
 from galecast.llm.quality import score_quality, train_quality_model
 from galecast.llm.repeated_text import remove_repeated_text
+from galecast.llm.source_divergence import source_divergence
+from galecast.llm.token_counts import count_tokens
 from galecast.llm.url_filters import Rule, build_cascade, judge_urls, url_host
 
 URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
@@ -94,3 +97,19 @@ def repeated_text_removed(spark: SparkSession, folder: str) -> DataFrame:
                     .cast("long").alias("n_bytes"),
                     F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"]).alias("n_removed"),
                     F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has more tokens than a training sequence of 1024."""
+    return (count_tokens(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"))
+            .withColumn("over_limit", F.col("n_tokens") > 1024))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove at each step of each order, per language, and which good documents that costs."""
+    return audit_filters(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the terms that set each source apart."""
+    return source_divergence(_documents(spark, folder))
