@@ -45,12 +45,13 @@ def _sphere_cells(radius_km: float):
     return 360.0 / n_lon, n_lon, reach_deg
 
 
+# Cell numbers are 64-bit: a garbled coordinate may be far off the globe.
 def _lat_cell(lat, size):
-    return F.floor((lat + 90.0) / size).cast("int")
+    return F.floor((lat + 90.0) / size)
 
 
 def _lon_cell(lon, size, n_lon):
-    return F.pmod(F.floor((lon + 180.0) / size).cast("int"), F.lit(n_lon))
+    return F.pmod(F.floor((lon + 180.0) / size), F.lit(n_lon))
 
 
 def proximity_pairs(points: DataFrame, sites: DataFrame, radius_km: float = DEFAULT_RADIUS_KM,
@@ -59,7 +60,7 @@ def proximity_pairs(points: DataFrame, sites: DataFrame, radius_km: float = DEFA
     """Every (point, site) pair with great-circle distance <= ``radius_km``.
 
     ``points`` and ``sites`` need ``lat`` and ``lon``; rows with a null or
-    non-finite coordinate pair with nothing.  Returns ``point_cols``,
+    non-finite coordinate pair with nothing, nor do sites beyond a pole.  Returns ``point_cols``,
     ``site_cols`` and ``distance_km``.
     """
     size, n_lon, reach = _sphere_cells(radius_km)
@@ -77,12 +78,12 @@ def proximity_pairs(points: DataFrame, sites: DataFrame, radius_km: float = DEFA
     ratio = F.lit(sin_r) / F.cos(F.radians(lat))
     polar = (F.abs(lat) + reach + margin >= 90.0) | (ratio >= 1.0)
     half = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) + margin
-    lo_idx = F.floor((lon - half + 180.0) / size).cast("int")
-    hi_idx = F.floor((lon + half + 180.0) / size).cast("int")
+    lo_idx = F.floor((lon - half + 180.0) / size)
+    hi_idx = F.floor((lon + half + 180.0) / size)
     all_lon = polar | (hi_idx - lo_idx + 1 >= n_lon)
-    lon_cells = F.when(all_lon, F.sequence(F.lit(0), F.lit(n_lon - 1))).otherwise(
+    lon_cells = F.when(all_lon, F.sequence(F.lit(0).cast("long"), F.lit(n_lon - 1).cast("long"))).otherwise(
         F.transform(F.sequence(lo_idx, hi_idx), lambda i: F.pmod(i, F.lit(n_lon))))
-    st = (sites.where(_finite(lat, lon))
+    st = (sites.where(_finite(lat, lon) & (F.abs(lat) <= 90.0))
           .select(*site_cols, lat.alias("_slat"), lon.alias("_slon"),
                   F.explode(F.sequence(lat_lo, lat_hi)).alias("_cy"), lon_cells.alias("_cxs"))
           .select("*", F.explode("_cxs").alias("_cx")).drop("_cxs"))

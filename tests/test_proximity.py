@@ -146,3 +146,14 @@ def test_first_contact_equals_brute_force(spark, seed):
     for k, w in want.items():
         g = got[k]
         assert g[:3] == w[:3] and g[4] == w[4] and math.isclose(g[3], w[3], rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_garbled_coordinates_pair_with_nothing(spark):
+    import datetime as dt
+    # Made-up garbled coordinates: digits run together, as in 93000000000000W.
+    far = [(29.8, -93e12), (29e15, -93.3), (1e300, 1e300), (-1e300, -1e300)]
+    pts = _points(spark, [(f"P{i}", dt.datetime(2030, 1, 1), *at) for i, at in enumerate([(29.8, -93.3), *far])])
+    sites = _sites(spark, [(f"R{i}", *at, 1.0) for i, at in enumerate([(29.7, -93.2), *far])])
+    near = proximity.proximity_pairs(pts, sites).where("storm_id = 'P0' OR refinery_id = 'R0'").collect()
+    assert [(r.storm_id, r.refinery_id) for r in near] == [("P0", "R0")]
+    assert [(r.storm_id, r.refinery_id) for r in proximity.storm_facility_exposure(pts, sites).where("refinery_id = 'R0'").collect()] == [("P0", "R0")]
