@@ -17,8 +17,11 @@ from galecast.functions.text import storm_name_from_title
 # Phrase of the off-season placeholder item, matched in lower case.
 PLACEHOLDER_PHRASE = "no current storm"
 
-_ROOT_TAG_RE = r"^\s*(?:<\?xml[^>]*\?>\s*)?(?:<!--.*?-->\s*)*<([A-Za-z_][A-Za-z0-9_.:-]*)"
-_ITEM_RE = r"(?s)<item\b(?:[^>]*/>|.*?</item>)"
+# Comments and CDATA sections are told apart from the left, as either may hold the other's marks.
+_CDATA = r"<!\[CDATA\[.*?\]\]>"
+_COMMENT_RE = rf"(?s)({_CDATA})|<!--.*?-->"
+_ROOT_TAG_RE = r"^\s*(?:<\?[^>]*\?>\s*)*(?:<!DOCTYPE[^>\[]*(?:\[[^\]]*\]\s*)?>\s*)?(?:<\?[^>]*\?>\s*)*<([A-Za-z_][A-Za-z0-9_.:-]*)"
+_ITEM_RE = rf"(?s)<item(?=[\s/>])(?:[^>]*/>|(?:[^<]++|{_CDATA}|<(?!/item\s*>))*+</item\s*>)"
 
 
 def _doc_schema(prefix: str) -> str:
@@ -31,6 +34,11 @@ def is_placeholder(title: Column) -> Column:
     return F.coalesce(F.lower(title).contains(PLACEHOLDER_PHRASE), F.lit(False))
 
 
+def _without(body: Column, mark: str, pattern: str) -> Column:
+    """``body`` with what ``pattern`` captures only; bodies without ``mark`` are not searched."""
+    return F.when(body.contains(mark), F.regexp_replace(body, pattern, "$1")).otherwise(body)
+
+
 def parse_documents(feeds: DataFrame, body_col: str = "body", prefix: str = "adv") -> DataFrame:
     """Parse each document once; adds ``_doc`` (parsed struct), ``_raw_items``
     and ``_status`` (``ok``, ``unreadable``, ``no_channel``).
@@ -43,12 +51,12 @@ def parse_documents(feeds: DataFrame, body_col: str = "body", prefix: str = "adv
     parsed = feeds.withColumns({
         "_doc": F.from_xml(F.col(body_col), _doc_schema(prefix),
                            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}),
-        "_plain": F.regexp_replace(F.col(body_col), r"(?s)<!--.*?-->", ""),
+        "_plain": _without(F.col(body_col), "<!--", _COMMENT_RE),
     }).withColumns({
         "_raw_items": F.regexp_extract_all(F.col("_plain"), F.lit(_ITEM_RE), 0),
-        "_root": F.regexp_extract(F.col("_plain"), _ROOT_TAG_RE, 1),
-    })
-    body = F.col("_plain")
+        "_markup": _without(F.col("_plain"), "<![CDATA[", f"(?s)(){_CDATA}"),
+    }).withColumn("_root", F.regexp_extract(F.col("_markup"), _ROOT_TAG_RE, 1))
+    body = F.col("_markup")
     unreadable = (body.isNull() | (F.trim(body) == "") | F.col("_doc").isNull()
                   | F.col("_doc._corrupt_record").isNotNull()
                   | body.rlike(r"</rss\s*>\s*[^\s<]|</rss\s*>\s*<[^?]"))  # text or an element after the root

@@ -35,6 +35,19 @@ def test_advisory_documents(spark):
     assert rejects == {2: "unreadable", 3: "unreadable", 4: "no_channel", 5: "no_items", 6: "placeholder_only", 7: "unreadable", 8: "unreadable"}
 
 
+def test_marks_inside_cdata_and_document_types_are_no_markup(spark):
+    def item(description):
+        return ITEM.replace("</guid>", f"</guid><description>{description}</description>")
+
+    items = [item(f"<![CDATA[{text}]]>") for text in ("ends with </rss> tag", "an <!-- open mark", "</item> and --> here", "<channel>")]
+    bodies = [rss("".join(items)), "<!DOCTYPE rss>" + rss(ITEM)[21:], '<?xml version="1.0"?>\n<!DOCTYPE rss [<!ENTITY x "y">]>\n' + rss(ITEM)[21:],
+              rss(f"<!-- <![CDATA[ -->{ITEM}<!-- ]]> -->"), "<rss><![CDATA[<channel></channel>]]></rss>"]
+    feeds = spark.createDataFrame([(i, "atlantic", NOW, b) for i, b in enumerate(bodies)], sj.FEED_SCHEMA)
+    found = sorted((r.feed_id, r.storm_id, r.raw_xml) for r in advisories.advisory_rows(feeds).collect())
+    assert found == sorted([*((0, "AL1", xml) for xml in items), (1, "AL1", ITEM), (2, "AL1", ITEM), (3, "AL1", ITEM)])
+    assert [(r.feed_id, r.reason) for r in advisories.quarantine(feeds).collect()] == [(4, "no_channel")]
+
+
 def test_price_and_weather_bodies_must_be_whole_json(spark):
     data = '{"response":{"data":[{"period":"2030-01-07","value":"2.5"},{"period":"2029-12-31","value":"NA"}]}}'
     payloads = spark.createDataFrame([(i, "S", "gulf", 2, "u", NOW, b) for i, b in enumerate([data, data + " x", data + "}", data[:-1], ""])],
