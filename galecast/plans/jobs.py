@@ -19,7 +19,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, M
                                StructType, TimestampType, DateType)
 
 from galecast.lake import Lake, path_exists
-from galecast.operators import clean, features, ml, serving
+from galecast.operators import clean, features, forecast, ml, serving
 from galecast.plans.stages import Inputs
 from galecast.sources import advisories, best_track, prices
 from galecast.sources.tables import (FEED_REJECT_SCHEMA, RAW_ADVISORY_SCHEMA, RAW_FACILITY_SCHEMA,
@@ -43,6 +43,13 @@ SIGNAL_SCHEMA = StructType([
     StructField("signal", StringType()), StructField("probability", DoubleType()),
     StructField("threshold", DoubleType()), StructField("features", MapType(StringType(), DoubleType())),
     StructField("created_at", TimestampType())])
+# One row per series and forecast; ``created_at`` and the features as in the signal log.
+FORECAST_SCHEMA = StructType([
+    StructField("series", StringType()), StructField("region", StringType()), StructField("grade", StringType()),
+    StructField("period", DateType()), *SIGNAL_SCHEMA.fields])
+FORECASTER_SCHEMA = StructType([
+    StructField("created_at", TimestampType()), StructField("n_rows", LongType()), StructField("n_train", LongType()),
+    StructField("n_test", LongType()), StructField("auc", DoubleType()), StructField("f1", DoubleType())])
 METRICS_SCHEMA = StructType([
     StructField("created_at", TimestampType()), StructField("run_id", StringType()),
     StructField("n_folds", IntegerType()), StructField("mean_auc", DoubleType()),
@@ -264,9 +271,16 @@ def walk_forward_backtest(gold: DataFrame, lake: Lake | None, as_of: dt.datetime
     """Refit per walk-forward fold, score its test slice, report per-fold
     metrics and append the rounded means to the metrics log (nothing when no
     fold ran)."""
-    folds = ml.walk_forward_folds(ml.complete_cases(gold), k).persist(StorageLevel.MEMORY_AND_DISK)
+    folds = ml.walk_forward_folds(ml.complete_cases(gold), k)
+    per_fold = _fit_folds(folds, params, threshold, seed)
+    _log_backtest(per_fold, lake, as_of)
+    return per_fold.select("fold", "n_train", "n_test", "auc", "precision", "recall")
+
+
+def _fit_folds(folds: DataFrame, params: dict | None, threshold: float, seed: int) -> DataFrame:
+    """A new model for each fold, with the metrics of its test rows."""
+    folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
     fold_ids = [r["fold"] for r in folds.select("fold").distinct().orderBy("fold").collect()]
-    spark = gold.sparkSession
     results = []
     for i in fold_ids:
         part = folds.where(F.col("fold") == i)
@@ -274,18 +288,57 @@ def walk_forward_backtest(gold: DataFrame, lake: Lake | None, as_of: dt.datetime
         test = ml.score(model, part.where(F.col("role") == "test"), "p")
         m = ml.threshold_metrics(test, "p", threshold).select("precision", "recall")
         auc = ml.roc_auc(test, "p").select("auc")
-        counts = part.agg(F.count_if(F.col("role") == "train").alias("n_train"),
-                          F.count_if(F.col("role") == "test").alias("n_test"))
-        row = counts.select(F.lit(i).cast("int").alias("fold"), "n_train", "n_test", auc.scalar().alias("auc"),
+        is_test = F.col("role") == "test"
+        tested = lambda c: F.when(is_test, F.col(c))
+        counts = part.agg(F.min(tested("week")).alias("test_from"), F.max(tested("week")).alias("test_to"),
+                          F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"),
+                          F.count_if(is_test & (F.col("label") == 1)).alias("n_spikes"))
+        row = counts.select(F.lit(i).cast("int").alias("fold"), *counts.columns, auc.scalar().alias("auc"),
                             m.select("precision").scalar().alias("precision"),
                             m.select("recall").scalar().alias("recall"))
         results.append(row.collect()[0])
-    schema = "fold int, n_train bigint, n_test bigint, auc double, precision double, recall double"
-    per_fold = spark.createDataFrame(results, schema)
+    schema = ("fold int, test_from date, test_to date, n_train bigint, n_test bigint, n_spikes bigint, auc double, "
+              "precision double, recall double")
+    per_fold = folds.sparkSession.createDataFrame(results, schema)
     folds.unpersist()
+    return per_fold
+
+
+def _log_backtest(per_fold: DataFrame, lake: Lake | None, as_of: dt.datetime) -> None:
     if lake is not None:
         summary = serving.backtest_summary_row(per_fold).select(
             F.lit(as_of).cast("timestamp").alias("created_at"), F.lit(uuid.uuid4().hex).alias("run_id"),
             "n_folds", "mean_auc", "mean_precision", "mean_recall")
         lake.append(summary, "serving", "model_metrics", METRICS_SCHEMA)
+
+
+# -- forecasts ----------------------------------------------------------------
+def forecast_signals(gold: DataFrame, model_path: str, lake: Lake, as_of: dt.datetime,
+                     threshold: float = serving.DEFAULT_THRESHOLD, params: dict | None = None,
+                     seed: int = ml.DEFAULT_SEED) -> DataFrame:
+    """Retrain the forecaster on next week's labels, then log a BUY or WAIT for every series' newest row.
+
+    The forecaster has a path of its own, as the same-week classifier answers
+    another question.  Its hold-out quality and the signals, with the features
+    behind them, are appended to the lake.  Fails below 10 labelled rows.
+    """
+    model, report = train_classifier(forecast.forecast_rows(gold), model_path, params, seed)
+    stamp = F.lit(as_of).cast("timestamp").alias("created_at")
+    quality = report.select(stamp, "*").first()
+    lake.append(gold.sparkSession.createDataFrame([quality], FORECASTER_SCHEMA), "serving", "forecaster_quality", FORECASTER_SCHEMA)
+    scored = ml.score(model, forecast.newest_rows(gold), "p")
+    signals = scored.select(
+        "series", "region", "grade", "period", *features.FEATURE_COLUMNS, F.lit(quality["n_rows"]).cast("long").alias("n_rows"),
+        F.bround("p", 4).alias("probability"), F.lit(threshold).cast("double").alias("threshold"),
+        serving.signal_of(F.col("p"), threshold).alias("signal"))
+    bag = F.create_map(*[x for c in features.FEATURE_COLUMNS for x in (F.lit(c), F.col(c).cast("double"))])
+    lake.append(signals.select("*", bag.alias("features"), stamp), "serving", "forecasts", FORECAST_SCHEMA)
+    return signals
+
+
+def forecast_backtest(gold: DataFrame, lake: Lake | None, as_of: dt.datetime, k: int = 5, params: dict | None = None,
+                      threshold: float = serving.DEFAULT_THRESHOLD, seed: int = ml.DEFAULT_SEED) -> DataFrame:
+    """Walk-forward test of next-week forecasts on folds cut between weeks; logs the mean metrics if any fold ran."""
+    per_fold = _fit_folds(forecast.weekly_folds(forecast.forecast_rows(gold), k), params, threshold, seed)
+    _log_backtest(per_fold, lake, as_of)
     return per_fold

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from galecast.functions import casts, geo, text, timefmt, weather as wx
 from galecast.lake import Lake
-from galecast.operators import clean, features, ml, proximity, serving
+from galecast.operators import aftermath, clean, features, ml, outlook, proximity, serving
 from galecast.plans import jobs
 from galecast.plans.stages import Inputs
 from galecast.session import shared_dir
@@ -27,10 +27,10 @@ DEFAULT_STORM = "AL47002027"
 SNAPSHOT_CUTOFF = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
 
 
-def _model_path(spark: SparkSession, folder: str) -> str:
+def _model_path(spark: SparkSession, folder: str, name: str = "price_spike") -> str:
     """Saved-model location for the inputs of one folder."""
     tag = re.sub(r"[^A-Za-z0-9_.-]+", "_", os.path.abspath(folder).strip("/"))
-    return os.path.join(shared_dir(spark), "models", tag, "price_spike")
+    return os.path.join(shared_dir(spark), "models", tag, name)
 
 
 def _saved_model(spark: SparkSession, inp: Inputs):
@@ -464,6 +464,18 @@ def walk_forward_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.walk_forward_backtest(inp.gold(), Lake.for_run(spark, "walk_forward_backtest"), inp.as_of)
 
 
+def forecast_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """BUY or WAIT for every fuel series, by a forecaster of next week's spikes trained on all weeks before."""
+    inp = Inputs(spark, folder)
+    return jobs.forecast_signals(inp.gold(), _model_path(spark, folder, "next_week_spike"), Lake.for_run(spark, "forecast_signals"), inp.as_of)
+
+
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well next week's spikes would have been forecast, in folds that share no week."""
+    inp = Inputs(spark, folder)
+    return jobs.forecast_backtest(inp.gold(), Lake.for_run(spark, "forecast_backtest"), inp.as_of)
+
+
 def signal_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score the newest feature row with the saved model, if there is one, and log a BUY or WAIT signal."""
     inp = Inputs(spark, folder)
@@ -606,6 +618,47 @@ def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
     return serving.constraint_violations(inp.published_prices, inp.table("signal_log"))
 
 
+# -- what followed ----------------------------------------------------------------------
+def signal_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Each logged BUY or WAIT with the price change within a week, per fuel series."""
+    inp = Inputs(spark, folder)
+    return aftermath.signal_outcome(inp.table("signal_log"), inp.silver_prices())
+
+
+def fuel_purchase_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What following the logged signals would have saved a buyer of each fuel series."""
+    inp = Inputs(spark, folder)
+    return aftermath.purchase_savings(inp.table("signal_log"), inp.silver_prices())
+
+
+def _first_contacts(inp: Inputs) -> DataFrame:
+    return aftermath.first_contacts(proximity.proximity_pairs(inp.storm_points(), inp.silver_facilities()))
+
+
+def price_spike_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks from each storm's first contact with a facility to the next price spike of each series."""
+    inp = Inputs(spark, folder)
+    return aftermath.spike_lead_time(_first_contacts(inp), inp.silver_prices())
+
+
+def storm_price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Price changes in the weeks after storms reach facilities, beside the usual ones."""
+    inp = Inputs(spark, folder)
+    return aftermath.storm_price_response(_first_contacts(inp), inp.silver_prices())
+
+
+def storm_threat_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """How often, and how soon, past storms at each live storm's position went on to reach facilities."""
+    inp = Inputs(spark, folder)
+    return outlook.threat_outlook(serving.latest_storm_snapshot(inp.silver_advisories()), inp.storm_points(), inp.silver_facilities())
+
+
+def advisory_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Position and wind errors of live advisories against the later best track, per storm."""
+    inp = Inputs(spark, folder)
+    return outlook.advisory_verification(inp.silver_advisories(), inp.silver_history())
+
+
 # -- streams ----------------------------------------------------------------------------
 def _landed(folder: str, name: str) -> str:
     """Glob of the landed files of one input table (a stream source path)."""
