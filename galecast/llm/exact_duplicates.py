@@ -30,6 +30,8 @@ from galecast.operators.ordered import fixed
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 #: Fingerprints of one merged part of the filters, about.
 PART_ENTRIES = 250_000
+#: Texts with one fingerprint that are compared in the same task, about.
+COMPARED_TOGETHER = 500
 
 Filter = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -88,7 +90,7 @@ def _merge_part(filters: pa.Table, part_bits: int) -> pa.Table:
     read = [read_filter((np.frombuffer(s, np.uint32), np.frombuffer(r, np.uint64), np.frombuffer(c, np.int64)), p, part_bits)
             for p, s, r, c in zip(*(filters.column(k).to_pylist() for k in ("part", "sizes", "remainders", "counts")))]
     marks, counts = merge_counts(np.concatenate([x[0] for x in read]), np.concatenate([x[1] for x in read]))
-    return pa.table({"mark": marks[counts > 1].view(np.int64)})
+    return pa.table({"mark": marks[counts > 1].view(np.int64), "n": counts[counts > 1]})
 
 
 def exact_duplicate_groups(docs: DataFrame, fingerprint_bits: int = 64) -> DataFrame:
@@ -107,17 +109,23 @@ def exact_duplicate_groups(docs: DataFrame, fingerprint_bits: int = 64) -> DataF
     part_bits = max(0, math.ceil(math.log2(max(1, rows.count() / PART_ENTRIES))))
     repeated = (rows.select("mark").mapInArrow(lambda batches: _partition_filters(batches, part_bits),
                                                "part long, sizes binary, remainders binary, counts binary")
-                .groupBy("part").applyInArrow(lambda filters: _merge_part(filters, part_bits), "mark long"))
-    suspects = fixed(rows.join(repeated, "mark").select("mark", "digest", "doc_id"))
+                .groupBy("part").applyInArrow(lambda filters: _merge_part(filters, part_bits), "mark long, n long"))
+    # the counts tell over how many tasks to spread the texts of one fingerprint
+    shares = F.ceil(F.col("n") / COMPARED_TOGETHER)
+    suspects = fixed(rows.join(repeated, "mark").select("mark", "digest", "doc_id", shares.alias("shares")))
 
     # byte verification: each suspect against the first text of its fingerprint
     texts = (docs.join(suspects, "doc_id")
-             .select("mark", "digest", "doc_id", F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "").alias("text")))
+             .select("mark", "digest", "doc_id", "shares", F.pmod(F.xxhash64("doc_id"), "shares").alias("share"),
+                     F.translate(F.coalesce("text", F.lit("")), WHITE_SPACE, "").alias("text")))
     firsts = suspects.groupBy("mark").agg(F.min("doc_id").alias("doc_id"))
-    models = texts.join(firsts, ["mark", "doc_id"]).select("mark", F.col("text").alias("model")).dropDuplicates(["mark"])
-    unequal = (texts.join(models, "mark").where("text <> model").select("mark", "digest").distinct()
-               .withColumn("own", F.col("digest")))
-    grouped = rows.join(unequal, ["mark", "digest"], "left")
+    models = (texts.join(firsts, ["mark", "doc_id"]).select("mark", "shares", F.col("text").alias("model")).dropDuplicates(["mark"])
+              .withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))).drop("shares"))
+    unequal = fixed(texts.join(models, ["mark", "share"]).where("text <> model").select("mark", "digest").distinct()
+                    .withColumn("own", F.col("digest")))
+    # without different texts of one fingerprint, which is the rule, no row has to move for this join
+    grouped = (rows.withColumn("own", F.lit(None).cast("binary")) if unequal.isEmpty()
+               else rows.join(unequal, ["mark", "digest"], "left"))
     groups = grouped.groupBy("mark", "own").agg(
         F.max(F.struct("n_chars", (-F.col("doc_id")).alias("minus"))).alias("best"), F.count(F.lit(1)).alias("group_size"))
     return (grouped.alias("r").join(groups.alias("g"), F.expr("r.mark = g.mark AND r.own <=> g.own"))

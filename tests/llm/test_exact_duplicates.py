@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from tests.llm.conftest import ODD_TEXTS
 
+from galecast.llm import exact_duplicates
 from galecast.llm.exact_duplicates import build_filter, exact_duplicate_groups, merge_counts, read_filter
 
 
@@ -40,3 +41,12 @@ def test_filters_merge_without_loss():
     read = [read_filter(build_filter(*np.unique(part, return_counts=True), 3), 5, 3) for part in np.array_split(both, [4000, 5100])]
     got = merge_counts(np.concatenate([r[0] for r in read]), np.concatenate([r[1] for r in read]))
     assert all((a == b).all() for a, b in zip(got, np.unique(both, return_counts=True)))
+
+
+def test_frequent_texts_are_compared_in_several_tasks(docs_of, monkeypatch):
+    monkeypatch.setattr(exact_duplicates, "COMPARED_TOGETHER", 3)
+    texts = ["one text", "one  text ", "another"] * 20 + ["alone"]
+    # few bits, so that different texts share a fingerprint
+    for bits in (64, 1):
+        rows = {r.doc_id: (r.keep_id, r.group_size) for r in exact_duplicates.exact_duplicate_groups(docs_of(texts), bits).collect()}
+        assert rows == {k: (60, 1) if k == 60 else (2, 20) if k % 3 == 2 else (1, 40) for k in range(61)}
