@@ -15,10 +15,10 @@ the depth each time and touching only groups that are still tied.  Strings
 with the same rank at full depth have a common prefix of LENGTH bytes.
 
 A mark may be frequent without limit.  Its runs are then spread over several
-shards, and the strings that come first in each are merged across shards:
-ordered by a hash of their bytes, they are cut into ranges, which meet in
-parallel, and each string is looked up by binary search among those that start
-earlier.
+shards, and the strings that come first in each are merged across these: a
+hash of their bytes puts them into as many ranges as the mark has shards, the
+ranges meet in parallel, and each string is looked up by binary search among
+those that start earlier.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ BLOCK = 1 << 20
 #: Low bits of a hash that give way to the place of its gram in the block.
 PLACE_BITS = 21
 #: Text of one shard, about; sorting takes some 60 times as much memory.
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 _CODE = np.random.default_rng(99).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -93,12 +94,12 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The bytes of the runs listed for each text."""
-    names = ["shard", "mark", "spread", "doc_id", "start", "text"]
+    names = ["shard", "mark", "parts", "doc_id", "start", "text"]
     for batch in batches:
-        rows = [(r["shard"], r["mark"], r["spread"], doc, r["start"], text[r["start"]:r["start"] + r["size"] + LENGTH - 1])
+        rows = [(r["shard"], r["mark"], r["parts"], doc, r["start"], text[r["start"]:r["start"] + r["size"] + LENGTH - 1])
                 for doc, text, runs in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")), batch.column("runs").to_pylist())
                 for r in runs if text is not None]
-        kinds = [pa.int64(), pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.binary()]
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows) if rows else [[]] * 6, kinds)], names=names)
 
 
@@ -109,19 +110,22 @@ def sort_strings(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np
     is 16 at least.  Strings that run over the end are followed by zeros.
     """
     n = len(data)
-    padded = np.append(data, np.zeros(8, np.uint8)).astype(np.uint64)
+    place = np.int32 if n < 2**31 - length else np.int64
+    padded = np.append(data, np.zeros(8, np.uint8))
     key = np.zeros(n, np.uint64)
     for k in range(8):
-        key = key << np.uint64(8) | padded[k:k + n]
-    order = np.argsort(key, kind="stable")
-    rank = np.zeros(n + length, dtype=np.int64)  # past the end: smallest
+        key <<= np.uint64(8)
+        key |= padded[k:k + n]
+    order = np.argsort(key, kind="stable").astype(place)
+    rank = np.zeros(n + length, dtype=place)  # past the end: smallest
 
     def regroup(places: np.ndarray, new: np.ndarray) -> None:
         """Ranks are one more than the place of a group's first member in the order."""
         rank[order[places]] = np.maximum.accumulate(np.where(new, places + 1, 0))
 
     key = key[order]
-    regroup(np.arange(n), np.append(True, key[1:] != key[:-1])[:n])
+    regroup(np.arange(n, dtype=place), np.append(True, key[1:] != key[:-1])[:n])
+    del key, padded
     depth = 8
     while depth < length:
         step = min(depth, length - depth)
@@ -140,60 +144,55 @@ def sort_strings(data: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np
     return order, rank[:n]
 
 
-def _sort_shard(shard: pa.Table, ranges: int) -> pa.Table:
+def _sort_shard(shard: pa.Table) -> pa.Table:
     """Strings of a shard that start earlier in it, as runs; and, packed by range, first ones that other shards may have."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    texts = [t for t in shard.column("text").to_pylist()]
-    sizes = np.array([len(t) for t in texts], dtype=np.int64)
-    data = np.frombuffer(b"".join(texts), np.uint8)
+    texts = shard.column("text")
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
+    docs, starts, marks, parts = (shard.column(c).to_numpy() for c in ("doc_id", "start", "mark", "parts"))
+    del shard, texts
     order, rank = sort_strings(data)
     offsets = np.cumsum(sizes) - sizes
-    owner = np.repeat(np.arange(len(texts)), sizes)
-    within = np.arange(len(data)) - offsets[owner]
-    whole = within <= sizes[owner] - LENGTH
+    owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    whole = np.arange(len(data)) <= (offsets + sizes - LENGTH)[owner]
     order = order[whole[order]]
+    ranked = rank[order]
     first = np.zeros(len(data), dtype=bool)
-    first[order[np.append(True, rank[order[1:]] != rank[order[:-1]])[:len(order)]]] = True
-    doc, start = shard.column("doc_id").to_numpy()[owner], shard.column("start").to_numpy()[owner] + within
+    first[order[np.append(True, ranked[1:] != ranked[:-1])[:len(order)]]] = True
+    del order, rank, ranked
 
     gone = whole & ~first
     edge = gone & ~np.append(False, gone[:-1] & (owner[1:] == owner[:-1]))[:len(gone)]
     begins = np.flatnonzero(edge)
     lengths = np.bincount(np.cumsum(edge)[gone] - 1, minlength=len(begins)) if len(begins) else np.zeros(0, np.int64)
-    left = np.flatnonzero(first & shard.column("spread").to_numpy()[owner])
+    start = lambda places: starts[owner[places]] + places - offsets[owner[places]]
+    runs = pa.table({"doc_id": docs[owner[begins]], "start": start(begins), "size": lengths})
+
+    left = np.flatnonzero(first & (parts > 1)[owner])
     # hashed by content alone, block by block
     content = np.zeros(len(left), np.uint64)
     for lo in range(0, len(data), BLOCK):
-        here = (left >= lo) & (left < lo + BLOCK)
-        if here.any():
-            piece = data[lo:lo + BLOCK + LENGTH]
-            content[here] = _substring_hashes(piece, left[here] - lo, left[here] - lo + LENGTH)
-    strings = np.stack([content, shard.column("mark").to_numpy()[owner][left].view(np.uint64), doc[left].view(np.uint64),
-                        start[left].astype(np.uint64)])[:, np.argsort(content, kind="stable")]
-    cuts = np.searchsorted(strings[0], _range_ends(ranges), side="right")
-    parts = [(k, strings[:, lo:hi].tobytes()) for k, (lo, hi) in enumerate(zip(np.append(0, cuts), np.append(cuts, len(left)))) if hi > lo]
-    none = [None] * len(parts)
-    return pa.table({"doc_id": pa.array([*doc[begins].tolist(), *none], pa.int64()), "start": pa.array([*start[begins].tolist(), *none], pa.int64()),
-                     "size": pa.array([*lengths.tolist(), *none], pa.int64()),
-                     "range": pa.array([None] * len(begins) + [k for k, _ in parts], pa.int64()),
-                     "strings": pa.array([None] * len(begins) + [x for _, x in parts], pa.binary())})
-
-
-def _range_ends(ranges: int) -> np.ndarray:
-    """Last hash of each of so many even ranges but the last."""
-    return np.array([2**64 * k // ranges - 1 for k in range(1, ranges)], dtype=np.uint64)
+        here = slice(*np.searchsorted(left, [lo, lo + BLOCK]))
+        if here.stop > here.start:
+            content[here] = _substring_hashes(data[lo:lo + BLOCK + LENGTH], left[here] - lo, left[here] - lo + LENGTH)
+    mark, part = marks[owner[left]], (content >> np.uint64(32)) * parts[owner[left]].astype(np.uint64) >> np.uint64(32)
+    order = np.lexsort((part, mark))
+    mark, part, left = mark[order], part[order].astype(np.int64), left[order]
+    strings = np.stack([content[order], docs[owner[left]].view(np.uint64), start(left).astype(np.uint64)])
+    cuts = np.flatnonzero(np.append(True, (mark[1:] != mark[:-1]) | (part[1:] != part[:-1]))[:len(left)])
+    packed = [strings[:, lo:hi].tobytes() for lo, hi in zip(cuts, np.append(cuts[1:], len(left)))]
+    ranges = pa.table({"mark": mark[cuts], "range": part[cuts], "strings": pa.array(packed, pa.binary())})
+    return pa.concat_tables([runs, ranges], promote_options="default").select(["doc_id", "start", "size", "mark", "range", "strings"])
 
 
 def _merge_range(shards: pa.Table) -> pa.Table:
     """Strings that start earlier in another shard."""
-    found = np.concatenate([np.frombuffer(x, np.uint64).reshape(4, -1) for x in shards.column("strings").to_pylist()], axis=1)
-    content, mark, doc, start = found[:, np.lexsort((found[3], found[2].view(np.int64), found[1], found[0]))]
-    # the first of equal ones starts earliest; marks tell apart strings whose hashes collide
-    key = mix64(mark) + content
-    order = np.argsort(key, kind="stable")
-    first = np.searchsorted(key[order], key[order], side="left") == np.arange(len(key))
-    gone = order[~first]
-    return pa.table({"doc_id": doc[gone].view(np.int64), "start": start[gone].view(np.int64), "size": np.ones(len(gone), np.int64)})
+    found = np.concatenate([np.frombuffer(x, np.uint64).reshape(3, -1) for x in shards.column("strings").to_pylist()], axis=1)
+    content, doc, start = found[:, np.lexsort((found[2], found[1].view(np.int64), found[0]))]
+    # the first of equal ones starts earliest
+    gone = np.searchsorted(content, content, side="left") < np.arange(len(content))
+    return pa.table({"doc_id": doc[gone].view(np.int64), "start": start[gone].view(np.int64), "size": np.ones(gone.sum(), np.int64)})
 
 
 def _remove(batches: Iterator[pa.RecordBatch], as_text: bool) -> Iterator[pa.RecordBatch]:
@@ -241,16 +240,14 @@ def remove_repeated_text(docs: DataFrame, shard_bytes: int = SHARD_BYTES, as_tex
     shards = max(1, -(-(mixed.agg(F.sum("bytes")).first()[0] or 0) // shard_bytes))
     parts = F.ceil(2 * F.col("bytes") / shard_bytes)
     dealt = (firsts.join(mixed, "mark")
-             .select("first.*", "mark", (parts > 1).alias("spread"),
+             .select("first.*", "mark", parts.alias("parts"),
                      F.pmod(F.xxhash64("mark", F.pmod(F.xxhash64("first"), parts)), F.lit(shards)).alias("shard"))
-             .groupBy("doc_id").agg(F.collect_list(F.struct("shard", "mark", "spread", "start", "size")).alias("runs")))
-    spread = mixed.where(parts > 1).agg(F.sum(parts)).first()[0] or 1
+             .groupBy("doc_id").agg(F.collect_list(F.struct("shard", "mark", "parts", "start", "size")).alias("runs")))
     # a repeated row must not bring its runs into a shard twice: the second ones would count as copies of the first
     sorted_shards = fixed(docs.join(dealt, "doc_id").dropDuplicates(["doc_id"])
-                          .mapInArrow(_cut_runs, "shard long, mark long, spread boolean, doc_id long, start long, text binary")
-                          .groupBy("shard").applyInArrow(lambda shard: _sort_shard(shard, spread),
-                                                         "doc_id long, start long, size long, range long, strings binary"))
-    across = (sorted_shards.where("range IS NOT NULL").select("range", "strings").groupBy("range")
+                          .mapInArrow(_cut_runs, "shard long, mark long, parts long, doc_id long, start long, text binary")
+                          .groupBy("shard").applyInArrow(_sort_shard, "doc_id long, start long, size long, mark long, range long, strings binary"))
+    across = (sorted_shards.where("range IS NOT NULL").select("mark", "range", "strings").groupBy("mark", "range")
               .applyInArrow(_merge_range, "doc_id long, start long, size long"))
 
     gone = (copies.union(sorted_shards.where("range IS NULL").select("doc_id", "start", "size")).union(across)
