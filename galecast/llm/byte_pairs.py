@@ -23,8 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-#: Runs and pieces remembered by a worker, each.
-CACHE_ENTRIES = 1 << 19
+from galecast.llm.text_arrays import CACHE_BYTES, ENTRY_BYTES
 
 PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Unicode white space
@@ -44,13 +43,25 @@ def byte_symbols() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(other)}
 
 
+def is_byte_level(spec: dict) -> bool:
+    """Whether a ``tokenizers`` definition cuts and merges texts as this module does."""
+    model, cutter = spec["model"], spec.get("pre_tokenizer") or {}
+    plain_tokens = all(not token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
+    return (model.get("type", "BPE") == "BPE" and not spec.get("normalizer") and plain_tokens
+            and cutter.get("type") == "ByteLevel" and not cutter.get("add_prefix_space") and cutter.get("use_regex", True)
+            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")))
+
+
 class BytePairs(dict):
     """Encoder and decoder of one vocabulary; as a dict, the ids of runs met so far."""
 
     def __init__(self, definition: str):
         super().__init__()
         self.pieces: dict[str, bytes] = {}
+        self.size = 0
         spec = json.loads(definition)
+        if not is_byte_level(spec):
+            raise ValueError("expected a byte-level BPE definition with the usual word pattern and no normalizer")
         vocab = spec["model"]["vocab"]
         symbols = byte_symbols()
         self.strings = {i: bytes(symbols[c] for c in token) for token, i in vocab.items()}
@@ -97,20 +108,22 @@ class BytePairs(dict):
     def piece_ids(self, piece: str) -> bytes:
         ids = self.pieces.get(piece)
         if ids is None:
-            if len(self.pieces) > CACHE_ENTRIES:
-                self.pieces.clear()
             found = self.merge(piece.encode())
             self.pieces[piece] = ids = pack(f"<{len(found)}I", *found)
+            self.size += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
     def __missing__(self, run: str) -> bytes:
         self[run] = ids = b"".join(map(self.piece_ids, PIECE.findall(run)))
+        self.size += ENTRY_BYTES + len(run) + len(ids)
         return ids
 
     def encode(self, text: str) -> bytes:
         """Ids of a text as little-endian unsigned 32-bit integers."""
-        if len(self) > CACHE_ENTRIES:
+        if self.size > CACHE_BYTES:
             self.clear()
+            self.pieces.clear()
+            self.size = 0
         if self.marker is None or not self.marker.search(text):
             return b"".join(map(self.__getitem__, RUN.findall(text)))
         return b"".join(self.special[part].to_bytes(4, "little") if part in self.special
@@ -153,7 +166,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, digests: bool = False
     text counts as empty and has no ids.  The file is read by the driver only.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    BytePairs(text)  # refuses here what the tasks could not apply
+    definition = docs.sparkSession.sparkContext.broadcast(text)
     docs = docs.select(docs["doc_id"].cast("long"), "text")
     if digests:
         return docs.mapInArrow(lambda batches: _digest(batches, definition),

@@ -10,6 +10,7 @@ finds its own by its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import json
 import re
 import zlib
 from collections import defaultdict
@@ -23,12 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from galecast.llm.text_arrays import utf8
+from galecast.llm.text_arrays import CACHE_BYTES, ENTRY_BYTES, utf8
 from galecast.operators.ordered import fixed, with_global_position
 
-#: Words remembered by a worker.
-CACHE_ENTRIES = 1 << 20
-
 #: Words of printable ASCII, which a tokenizer's normalisation leaves alone but for case, without
 #: apostrophes, which may begin a contraction, and ``<``, which may begin a special token.
 PLAIN_WORD = re.compile(rb"[!-&(-;=-~]+")
@@ -48,6 +46,10 @@ class WordIds(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        spec = json.loads(definition)
+        if (spec.get("normalizer") or {}).get("type") != "Sequence" or spec["model"].get("end_of_word_suffix") != "</w>":
+            raise ValueError("expected a definition that drops white space and case and marks ends of words")
+        self.size = 0
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -59,10 +61,9 @@ class WordIds(dict):
     def part_ids(self, part: str) -> bytes:
         ids = self.parts.get(part)
         if ids is None:
-            if len(self.parts) > CACHE_ENTRIES:
-                self.parts.clear()
             found = [token.id for token in self.model.tokenize(part)]
             self.parts[part] = ids = pack(f"<{len(found)}I", *found)
+            self.size += ENTRY_BYTES + len(part) + len(ids)
         return ids
 
     def learn(self, words: list[bytes]) -> None:
@@ -92,9 +93,13 @@ class WordIds(dict):
         try:
             return b"".join(map(self.__getitem__, words))
         except KeyError:
-            if len(self) > CACHE_ENTRIES:
+            if self.size > CACHE_BYTES:
                 self.clear()
-            self.learn([word for word in dict.fromkeys(words) if word not in self])
+                self.parts.clear()
+                self.size = 0
+            new = [word for word in dict.fromkeys(words) if word not in self]
+            self.learn(new)
+            self.size += sum(ENTRY_BYTES + len(word) + len(self[word]) for word in new)
             return b"".join(map(self.__getitem__, words))
 
 
@@ -183,7 +188,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, capaci
     or empty text is its end token alone.  Repeated rows are packed each.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        text = file.read()
+    WordIds(text)  # refuses here what the tasks could not apply
+    definition = docs.sparkSession.sparkContext.broadcast(text)
     pieces = fixed(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: _pieces(batches, definition, end_id, capacity),
         "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"))

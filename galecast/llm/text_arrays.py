@@ -15,6 +15,10 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: Memory for the words that a Python worker remembers.  Idle workers keep it, so it counts for each stage of a job.
+CACHE_BYTES = 64 << 20
+#: What a remembered word takes besides its characters and ids, about.
+ENTRY_BYTES = 200
 
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True

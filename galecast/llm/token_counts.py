@@ -23,35 +23,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galecast.llm.byte_pairs import PIECE, RUN, byte_symbols
+from galecast.llm.byte_pairs import PIECE, RUN, byte_symbols, is_byte_level
+from galecast.llm.text_arrays import CACHE_BYTES, ENTRY_BYTES
 
 #: Characters of a text that are cut into words at once.
 BLOCK_CHARS = 1 << 20
 #: Bytes of a piece that is merged alone.
 LONG_PIECE = 256
-#: Words are remembered up to this many characters each, and in all.
-LONGEST_KEPT, KEPT_CHARS = 32, 8 << 20
+#: Characters of the longest word that is remembered.
+LONGEST_KEPT = 32
 #: Between a word and the white space after it a text can be cut without changing its tokens.
 WORD_END = re.compile(r"(?<=[!-~])(?=[ \n])")
 
 NO_RANK = np.iinfo(np.int32).max
 
 
-def _supported(spec: dict) -> bool:
-    """Whether a definition has the form whose rules this module applies."""
-    model, cutter = spec["model"], spec.get("pre_tokenizer") or {}
-    plain_tokens = all(not token[flag] for token in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-    return (model.get("type", "BPE") == "BPE" and not spec.get("normalizer") and plain_tokens
-            and cutter.get("type") == "ByteLevel" and not cutter.get("add_prefix_space") and cutter.get("use_regex", True)
-            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "byte_fallback", "ignore_merges")))
-
-
 class TokenCounter:
     """Counts tokens of texts; remembers the counts of short words."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
-        if not _supported(spec):
+        if not is_byte_level(spec):
             raise ValueError("expected a byte-level BPE definition with the usual word pattern and no normalizer")
         vocab = spec["model"]["vocab"]
         self.byte_ids = np.zeros(256, np.int64)
@@ -71,7 +63,7 @@ class TokenCounter:
         marked = [re.escape(token["content"]) for token in spec["added_tokens"]]
         self.special = re.compile("|".join(sorted(marked, key=len, reverse=True))) if marked else None
         self.known: dict[str, int] = {}
-        self.kept_chars = 0
+        self.size = 0
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of symbols; NO_RANK if they do not merge."""
@@ -169,8 +161,8 @@ class TokenCounter:
 
     def _settle(self, held: list[tuple[int, list[str]]], counts: list[int]) -> None:
         """Add the tokens of words to the counts of their texts."""
-        if self.kept_chars > KEPT_CHARS:
-            self.known, self.kept_chars = {}, 0
+        if self.size > CACHE_BYTES:
+            self.known, self.size = {}, 0
         new = set(chain.from_iterable(words for _, words in held)).difference(self.known)
         if new:
             self.learn(new)
@@ -180,7 +172,7 @@ class TokenCounter:
             if len(word) > LONGEST_KEPT:
                 del self.known[word]
             else:
-                self.kept_chars += len(word)
+                self.size += ENTRY_BYTES + len(word)
 
 
 def _blocks(text: str) -> Iterator[str]:

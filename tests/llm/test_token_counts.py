@@ -33,7 +33,7 @@ def test_counts_match_the_tokenizer(docs_of, path, model):
 
 def test_long_words_and_small_caches(path, model, monkeypatch):
     monkeypatch.setattr(token_counts, "BLOCK_CHARS", 50)
-    monkeypatch.setattr(token_counts, "KEPT_CHARS", 300)
+    monkeypatch.setattr(token_counts, "CACHE_BYTES", 9000)
     with open(path, encoding="utf-8") as file:
         counter = TokenCounter(file.read())
     long = ["a" * 5001, "abab" * 700, "气象台预报明天有大雨" * 300, "anunbrokenwordthatnevercomestoanend" * 90, "aaab" * 300 + "aa"]

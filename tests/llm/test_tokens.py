@@ -4,9 +4,11 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tests.llm.conftest import ODD_TEXTS, sentence
 from tokenizers import Tokenizer
 
+from galecast.llm import byte_pairs, packing
 from galecast.llm.byte_pairs import encode_documents
 from galecast.llm.packing import pack_documents, pack_histogram
 
@@ -72,3 +74,26 @@ def test_histogram_patterns_hold_all_pieces_with_little_padding():
             held[length] = held.get(length, 0) + number * each
     assert held == counts
     assert sum(n * c for n, c in counts.items()) / (4096 * sequences) > 0.99
+
+
+def test_remembered_words_stay_within_their_memory(tokenizer_dir, monkeypatch):
+    rng = random.Random(3)
+    # Made-up texts of long words without spaces between them, as in Chinese.
+    texts = [" ".join("".join(chr(rng.randint(0x4E00, 0x9FA5)) for _ in range(60)) for _ in range(20)) for _ in range(40)]
+    for module, coder, name in ((packing, packing.WordIds, "word_bpe_49k.json"), (byte_pairs, byte_pairs.BytePairs, "byte_bpe_50k.json")):
+        monkeypatch.setattr(module, "CACHE_BYTES", 50_000)
+        with open(os.path.join(tokenizer_dir, name), encoding="utf-8") as file:
+            words = coder(file.read())
+        model = Tokenizer.from_file(os.path.join(tokenizer_dir, name))
+        for text in texts:
+            ids = words.encode(text.encode() if module is packing else text)
+            assert np.frombuffer(ids, "<u4").tolist() == model.encode(text, add_special_tokens=False).ids
+            held = sum(len(k) + len(v) for k, v in words.items())
+            assert held < 50_000 + 2 * 5 * len(text.encode())
+
+
+def test_definitions_of_another_kind_are_refused(docs_of, tokenizer_dir):
+    with pytest.raises(ValueError, match="expected"):
+        encode_documents(docs_of(["a"]), os.path.join(tokenizer_dir, "word_bpe_49k.json"))
+    with pytest.raises(ValueError, match="expected"):
+        pack_documents(docs_of(["a"]), os.path.join(tokenizer_dir, "byte_bpe_50k.json"))
