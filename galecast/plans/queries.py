@@ -291,7 +291,7 @@ def storm_capacity_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def track_buffer_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """Facilities inside the projected buffer of one storm's track."""
     inp = Inputs(spark, folder)
-    return proximity.track_buffer_facilities(inp.storm_points(), inp.silver_facilities(), DEFAULT_STORM)
+    return proximity.track_buffer_facilities(inp.points_of_storm(DEFAULT_STORM), inp.silver_facilities(), DEFAULT_STORM)
 
 
 def storm_landfall_exposure(spark: SparkSession, folder: str) -> DataFrame:
@@ -552,7 +552,7 @@ def storm_activity_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 def storm_track(spark: SparkSession, folder: str) -> DataFrame:
     """All track points of one storm in time order."""
-    adv = Inputs(spark, folder).silver_advisories()
+    adv = Inputs(spark, folder).advisories_of_storm(DEFAULT_STORM)
     return serving.storm_track(serving.track_points(adv), DEFAULT_STORM)
 
 

@@ -15,6 +15,7 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from galecast.lake import Lake
 from galecast.operators import clean, features
@@ -93,6 +94,22 @@ class Inputs:
         return self._stage("storm_points",
                            lambda: clean.union_live_history(self.silver_advisories(), self.silver_history()))
 
+    # -- one storm -----------------------------------------------------------
+    def advisories_of_storm(self, storm_id: str) -> DataFrame:
+        """Cleaned advisories of one storm; only documents that may hold its id are parsed.
+
+        An id may also be written with character references or comments, so
+        documents with such a ``guid`` are parsed as well.
+        """
+        body = F.col("body")
+        feeds = self.table("advisory_feeds").where(body.contains(storm_id) | body.rlike(r"<guid[^>]*>[^<]*(?:&|<!)"))
+        return clean.clean_advisories(advisories.advisory_rows(feeds).where(F.col("storm_id") == storm_id))
+
+    def points_of_storm(self, storm_id: str) -> DataFrame:
+        """One storm's live and historical points, without cleaning those of others."""
+        history = clean.clean_best_track(self.raw_history().where(F.col("storm_id") == storm_id))
+        return clean.union_live_history(self.advisories_of_storm(storm_id), history)
+
     # -- gold ----------------------------------------------------------------
     def gold(self) -> DataFrame:
         return self._stage("gold", lambda: features.build_gold(self.storm_points(), self.silver_prices(),

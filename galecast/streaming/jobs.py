@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from galecast.lake import Lake
+from galecast.lake import Lake, list_children, path_exists
 from galecast.operators import clean, features, serving
 from galecast.operators.dedup import keep_first
 from galecast.plans import jobs
@@ -44,6 +44,12 @@ def _run(stream: DataFrame, lake: Lake, name: str, handler=None, sink_path: str
     query.awaitTermination()
 
 
+#: Batches after which a table's folders are merged into one.
+COMPACT_EVERY = 50
+#: Parts of each batch of a table that is looked up by key.
+BUCKETS = 16
+
+
 def _batch_path(lake: Lake, layer: str, name: str, batch_id: int) -> str:
     return f"{lake.path(layer, name)}/batch={batch_id:012d}"
 
@@ -69,6 +75,52 @@ def _read_batches(lake: Lake, layer: str, name: str, schema: StructType, before:
     return df.select(*cols)
 
 
+class KeyedBatches:
+    """A keyed table that batches add to and readers resolve.
+
+    A batch writes its own rows only, in its own folder, so its cost does not
+    grow with the table.  Readers keep the first row of each key in ``order``,
+    whichever batch brought it.  Every COMPACT_EVERY batches all rows are
+    resolved into one folder, which readers take instead of those before it.
+    Folders are divided by a hash of the first key column, so that a lookup of
+    one value opens a part of each folder.
+    """
+
+    def __init__(self, lake: Lake, name: str, schema: StructType, keys: list[str], order: list):
+        self.lake, self.name, self.schema, self.keys, self.order = lake, name, schema, keys, order
+
+    def _bucket(self, value) -> Column:
+        return F.pmod(F.xxhash64(value), F.lit(BUCKETS)).cast("int")
+
+    def _write(self, rows: DataFrame, kind: str, batch_id: int) -> None:
+        (rows.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias("added") if kind == "batch" else "added",
+                     self._bucket(F.col(self.keys[0])).alias("bucket"))
+         .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{self.lake.path('serving', self.name)}/{kind}={batch_id:012d}"))
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch; adding it again changes nothing."""
+        self._write(rows, "batch", batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            self._write(self._resolved(), "merged", batch_id)
+
+    def _resolved(self, key=None) -> DataFrame:
+        root = self.lake.path("serving", self.name)
+        written = [c for c in list_children(self.lake.spark, root) if path_exists(self.lake.spark, f"{root}/{c}/_SUCCESS")]
+        merged = max((c for c in written if c.startswith("merged=")), default="merged=")
+        folders = [c for c in written if c == merged or c.startswith("batch=") and c[6:] > merged[7:]]
+        schema = StructType([*self.schema.fields, *flat_schema("added bigint, bucket int").fields])
+        rows = self.lake.spark.createDataFrame([], schema)
+        for folder in folders:
+            rows = rows.unionByName(self.lake.spark.read.schema(schema).parquet(f"{root}/{folder}"))
+        if key is not None:
+            rows = rows.where((F.col("bucket") == self._bucket(F.lit(key))) & (F.col(self.keys[0]) == key))
+        return keep_first(rows, self.keys, [*self.order, F.asc("added")])
+
+    def read(self, key=None) -> DataFrame:
+        """One row per key; with ``key``, of that value of the first key column alone."""
+        return self._resolved(key).select(*self.schema.fieldNames())
+
+
 # -- ingest -------------------------------------------------------------------
 def stream_advisory_ingest(spark: SparkSession, source: str, lake: Lake, max_files: int | None = None) -> DataFrame:
     """Parse each newly landed advisory document once; append its rows to the
@@ -138,21 +190,31 @@ SNAPSHOT_STATE_SCHEMA = StructType(jobs.SNAPSHOT_SCHEMA.fields + flat_schema("fe
 def stream_snapshot_upsert(spark: SparkSession, source: str, lake: Lake, max_files: int | None = None) -> DataFrame:
     """Keep the storm snapshot current per poll: per storm the newest
     (ingested_at, pub_date, feed_id) wins whatever the arrival order; new
-    track points are published per batch.  Replays change nothing."""
+    track points are published per batch.  Replays change nothing, and no
+    batch reads what earlier ones stored."""
+    state, track = storm_state(lake), published_track(lake)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        adv = clean.clean_advisories(advisories.advisory_rows(batch))
+        adv = clean.clean_advisories(advisories.advisory_rows(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         incoming = adv.select(*[c for c in ("storm_id", "storm_name", "status", "lat", "lon", "wind_speed_kt")],
                               F.lit(True).alias("active"), F.col("ingested_at").alias("recorded_at"), "pub_date",
                               "feed_id")
-        stored = lake.read_latest("serving", "storm_state", SNAPSHOT_STATE_SCHEMA)
-        merged = keep_first(stored.unionByName(incoming), ["storm_id"], [F.desc(c) for c in _SNAPSHOT_ORDER])
-        lake.write_version(merged, "serving", "storm_state", tag=batch_id)
-        track_old = _read_batches(lake, "serving", "storm_track", jobs.TRACK_SCHEMA, before=batch_id)
-        new_points = serving.insert_if_absent(serving.track_points(adv), track_old, ["storm_id", "pub_date"])
-        _write_batch(new_points, lake, "serving", "storm_track", batch_id, jobs.TRACK_SCHEMA)
+        state.add(keep_first(incoming, ["storm_id"], state.order), batch_id)
+        track.add(serving.track_points(adv), batch_id)
+        adv.unpersist()
 
     _run(read_landed(spark, source, FEED_SCHEMA, max_files), lake, "snapshot_upsert", handle)
-    return lake.read_latest("serving", "storm_state", SNAPSHOT_STATE_SCHEMA).drop("feed_id")
+    return state.read().drop("feed_id")
+
+
+def storm_state(lake: Lake) -> KeyedBatches:
+    """The streamed snapshot: the newest advisory of each storm."""
+    return KeyedBatches(lake, "storm_state", SNAPSHOT_STATE_SCHEMA, ["storm_id"], [F.desc(c) for c in _SNAPSHOT_ORDER])
+
+
+def published_track(lake: Lake) -> KeyedBatches:
+    """The streamed track points; the first published row of a storm and time stays."""
+    return KeyedBatches(lake, "storm_track", jobs.TRACK_SCHEMA, ["storm_id", "pub_date"], [F.asc("added")])
 
 
 # -- gated refresh ------------------------------------------------------------

@@ -1,11 +1,15 @@
 """Numbered serving queries on rows built here, repeats and nulls included."""
 
 import datetime as dt
+import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from galecast.operators import serving
+from galecast.plans.stages import Inputs
+from tests.conftest import canonical
 
 PUBLISHED = ("price_row_id string, region string, grade string, price_usd double, ingested_at timestamp, "
              "period date, series string")
@@ -49,3 +53,12 @@ def test_storm_track_brute_force(spark):
     mine = sorted((r for r in rows if r[0] == "AL01"), key=lambda r: (r[4], r[5]))
     assert sorted(got) == [(i + 1,) + r for i, r in enumerate(mine)]
     assert serving.storm_track(df, "NONE").count() == 0
+
+
+def test_one_storm_is_read_without_cleaning_the_others(spark, data_dir):
+    for name in ("sf0.001", "odd"):
+        inp = Inputs(spark, os.path.join(data_dir, name))
+        for storm in ("AL47002027", inp.silver_history().first().storm_id):
+            own = F.col("storm_id") == storm
+            assert canonical(inp.advisories_of_storm(storm).collect()) == canonical(inp.silver_advisories().where(own).collect())
+            assert canonical(inp.points_of_storm(storm).collect()) == canonical(inp.storm_points().where(own).collect())

@@ -72,6 +72,33 @@ def test_snapshot_stream_equals_batch_and_replay_is_noop(spark, data_dir, landin
     assert canonical(again.collect()) == canonical(want.collect())
 
 
+def test_batches_add_rows_that_readers_resolve(spark, data_dir, landing, monkeypatch):
+    monkeypatch.setattr(sj, "COMPACT_EVERY", 3)
+    inp = Inputs(spark, os.path.join(data_dir, "odd"))
+    src, lake = os.path.join(landing, "*", "*"), _lake(spark)
+    _land(inp.table("advisory_feeds"), os.path.join(landing, "a"), 5, "feed_id")
+    got = sj.stream_snapshot_upsert(spark, src, lake, max_files=1)
+    assert canonical(got.collect()) == canonical(serving.latest_storm_snapshot(inp.silver_advisories()).collect())
+    root = lake.path("serving", "storm_track")
+    assert sorted(os.listdir(root)) == [*(f"batch={k:012d}" for k in range(5)), "merged=000000000002"]
+
+    track = sj.published_track(lake)
+    ids = inp.silver_advisories().select("storm_id", "pub_date")
+    assert canonical(track.read().select("storm_id", "pub_date").collect()) == canonical(ids.collect())
+    storm = ids.first().storm_id
+    one = track.read(storm)
+    assert canonical(one.select("storm_id", "pub_date").collect()) == canonical(ids.where(F.col("storm_id") == storm).collect())
+    scans = [line for line in one._jdf.queryExecution().toString().split("\n") if "PartitionFilters: [" in line]
+    assert scans and all("PartitionFilters: [isnotnull(bucket" in line for line in scans)
+
+    # a batch that comes again replaces its own rows, and a later one does not displace published points
+    again = track.read().withColumn("lat", F.lit(0.0)).persist()
+    again.count()
+    track.add(again, 7)
+    track.add(again, 7)
+    assert track.read().where("lat = 0.0").count() < again.count() == track.read().count()
+
+
 def test_weekly_summary_stream_equals_batch(spark, data_dir, landing):
     from galecast.operators import clean, features
     inp = Inputs(spark, os.path.join(data_dir, "odd"))
