@@ -114,14 +114,23 @@ def test_train_save_reload_and_signal(spark, data_dir):
     small = dict(maxIter=5, maxDepth=3, stepSize=0.1)
     model, report = jobs.train_classifier(gold, path, small)
     r = report.first()
-    assert r.n_rows == r.n_train + r.n_test and 0 <= r.auc <= 1 and 0 <= r.f1 <= 1
+    # the label follows from one of the features, so even a small model must find it
+    assert r.n_rows == r.n_train + r.n_test and 0.9 <= r.auc <= 1 and 0 <= r.f1 <= 1
     rows = ml.complete_cases(gold).select("series", "period", *ml.FEATURE_COLUMNS)
     a = ml.score(model, rows, "p").select("series", "period", "p")
     b = ml.score(jobs.load_model(path), rows.repartition(5), "q").select("series", "period", "q")
     joined = a.join(b, ["series", "period"]).collect()
     assert joined and all(x.p == x.q and 0 <= x.p <= 1 for x in joined)
+    scores = jobs.batch_score(model, gold.withColumn("refinery_capacity_at_risk_pct", F.lit(None).cast("double"))).collect()
+    assert len(scores) == gold.where("price_pct_change IS NOT NULL").count()
+    assert all(x.refinery_capacity_at_risk_pct == 0.0 and 0 <= x.probability <= 1 for x in scores)
     from galecast.lake import Lake
     lake = Lake(spark, tempfile.mkdtemp(prefix="galecast-lake-"))
+    tested = jobs.walk_forward_backtest(gold, lake, dt.datetime(2031, 1, 1), k=2, params=small).collect()
+    folds = [(x.fold, x.role) for x in ml.walk_forward_folds(ml.complete_cases(gold), 2).collect()]
+    assert [(x.fold, x.n_train, x.n_test) for x in tested] == [(k, folds.count((k, "train")), folds.count((k, "test"))) for k in sorted({k for k, _ in folds})]
+    logged = lake.read("serving", "model_metrics").collect()
+    assert [(x.n_folds, x.mean_auc) for x in logged] == [(len(tested), round(sum(x.auc for x in tested) / len(tested), 4))]
     sig = jobs.signal_job(gold, path, lake, dt.datetime(2031, 1, 1)).collect()
     assert len(sig) == 1 and sig[0].signal in ("BUY", "WAIT") and sig[0].threshold == 0.65
     assert sorted(sig[0].features) == sorted(ml.FEATURE_COLUMNS) and 0 <= sig[0].probability <= 1

@@ -111,7 +111,7 @@ def forget_last_batch(lake, name):
 def test_a_replayed_poll_keeps_track_points(spark, lake):
     landing = tempfile.mkdtemp(prefix="galecast-landing-")
     spark.createDataFrame([(1, "atlantic", NOW, rss(ITEM))], sj.FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
-    read = lambda: sj._read_batches(lake, "serving", "storm_track", jobs.TRACK_SCHEMA).count()
+    read = lambda: sj.published_track(lake).read().count()
     assert sj.stream_snapshot_upsert(spark, f"{landing}/*", lake).count() == 1 and read() == 1
     forget_last_batch(lake, "snapshot_upsert")
     assert sj.stream_snapshot_upsert(spark, f"{landing}/*", lake).count() == 1 and read() == 1
