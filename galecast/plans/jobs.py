@@ -327,8 +327,9 @@ def forecast_signals(gold: DataFrame, model_path: str, lake: Lake, as_of: dt.dat
     quality = report.select(stamp, "*").first()
     lake.append(gold.sparkSession.createDataFrame([quality], FORECASTER_SCHEMA), "serving", "forecaster_quality", FORECASTER_SCHEMA)
     scored = ml.score(model, forecast.newest_rows(gold), "p")
+    as_given = [F.col(c).cast(gold.schema[c].dataType).alias(c) for c in features.FEATURE_COLUMNS]  # scoring makes them doubles
     signals = scored.select(
-        "series", "region", "grade", "period", *features.FEATURE_COLUMNS, F.lit(quality["n_rows"]).cast("long").alias("n_rows"),
+        "series", "region", "grade", "period", *as_given, F.lit(quality["n_rows"]).cast("long").alias("n_rows"),
         F.bround("p", 4).alias("probability"), F.lit(threshold).cast("double").alias("threshold"),
         serving.signal_of(F.col("p"), threshold).alias("signal"))
     bag = F.create_map(*[x for c in features.FEATURE_COLUMNS for x in (F.lit(c), F.col(c).cast("double"))])

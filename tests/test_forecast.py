@@ -66,7 +66,9 @@ def test_folds_are_cut_between_weeks(spark, gold, k):
 
 def test_signal_for_each_series_from_rows_without_label(spark, gold):
     lake, path = Lake(spark, tempfile.mkdtemp(prefix="galecast-lake-")), os.path.join(tempfile.mkdtemp(prefix="galecast-model-"), "m")
-    rows = jobs.forecast_signals(gold, path, lake, AS_OF, params=SMALL).collect()
+    signals = jobs.forecast_signals(gold, path, lake, AS_OF, params=SMALL)
+    assert [signals.schema[c].dataType for c in FEATURE_COLUMNS] == [gold.schema[c].dataType for c in FEATURE_COLUMNS]
+    rows = signals.collect()
     labelled = {(r.series, r.period) for r in forecast.forecast_rows(gold).collect()}
     newest = {r.series: r.period for r in gold.groupBy("series").agg(F.max("period").alias("period")).collect()}
     assert {r.series: r.period for r in rows} == {s: newest[s] for s in "ABC"}
