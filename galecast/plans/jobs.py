@@ -243,17 +243,18 @@ def new_signal(gold: DataFrame, model_path: str, as_of: dt.datetime,
     """BUY or WAIT for the newest feature row; no row without features or a saved model.
 
     A feature that is missing there counts as 0: no storm, or no earlier price to compare with.
+    The logged features show it as missing.
     """
     spark = gold.sparkSession
     if not model_available(spark, model_path):
         return spark.createDataFrame([], SIGNAL_SCHEMA)
     value = lambda c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))
-    newest = latest_features(gold).withColumns({c: value(c) for c in features.FEATURE_COLUMNS})
+    bag = F.create_map(*[x for c in features.FEATURE_COLUMNS for x in (F.lit(c), F.col(c).cast("double"))])
+    newest = latest_features(gold).withColumn("as_found", bag).withColumns({c: value(c) for c in features.FEATURE_COLUMNS})
     scored = ml.score(load_model(model_path), newest, "p")
-    bag = F.create_map(*[x for c in features.FEATURE_COLUMNS for x in (F.lit(c), F.col(c))])
     return scored.select(serving.signal_of(F.col("p"), threshold).alias("signal"),
                          F.bround("p", 4).alias("probability"), F.lit(threshold).cast("double").alias("threshold"),
-                         bag.alias("features"), F.lit(as_of).cast("timestamp").alias("created_at"))
+                         F.col("as_found").alias("features"), F.lit(as_of).cast("timestamp").alias("created_at"))
 
 
 def signal_job(gold: DataFrame, model_path: str, lake: Lake, as_of: dt.datetime,

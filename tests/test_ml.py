@@ -134,5 +134,7 @@ def test_train_save_reload_and_signal(spark, data_dir):
     sig = jobs.signal_job(gold, path, lake, dt.datetime(2031, 1, 1)).collect()
     assert len(sig) == 1 and sig[0].signal in ("BUY", "WAIT") and sig[0].threshold == 0.65
     assert sorted(sig[0].features) == sorted(ml.FEATURE_COLUMNS) and 0 <= sig[0].probability <= 1
+    unknown = jobs.new_signal(gold.withColumn("price_pct_change", F.lit(None).cast("double")), path, dt.datetime(2031, 1, 1)).first()
+    assert unknown.features["price_pct_change"] is None and 0 <= unknown.probability <= 1
     with pytest.raises(ValueError):
         jobs.train_classifier(gold.limit(5), path + "x", small)
