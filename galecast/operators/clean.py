@@ -17,13 +17,13 @@ from galecast.operators.dedup import keep_first
 STORM_POINT_COLUMNS = ["storm_id", "storm_name", "status", "pub_date", "lat", "lon", "wind_speed_kt"]
 
 
-def clean_advisories(raw: DataFrame) -> DataFrame:
-    """One row per (storm_id, pub_date) of raw advisory rows.
+# Of several advisories of one storm and time, the one with the greatest values here stays.
+ADVISORY_ORDER = ["ingested_at", "feed_id", "wind_speed_kt", "lat", "lon", "status", "storm_name"]
 
-    Non-empty storm id; RSS date parsed (rows without one dropped); compass
-    coordinates signed; wind as int.  Newest ingested_at wins, then the
-    higher feed_id.
-    """
+
+def typed_advisories(raw: DataFrame) -> DataFrame:
+    """Raw advisory rows with a non-empty storm id and a readable RSS date:
+    compass coordinates signed, wind as int."""
     typed = raw.where(F.col("storm_id").isNotNull() & (F.col("storm_id") != "")).select(
         "storm_id", "storm_name", "status",
         feed_timestamp(F.col("pub_date")).alias("pub_date"),
@@ -31,10 +31,12 @@ def clean_advisories(raw: DataFrame) -> DataFrame:
         compass_to_degrees(F.col("lon"), "W").alias("lon"),
         as_int(F.col("wind_speed_kt")).alias("wind_speed_kt"),
         "ingested_at", F.col("feed_id").cast("bigint"))
-    typed = typed.where(F.col("pub_date").isNotNull())
-    order = [F.desc("ingested_at"), F.desc("feed_id"), F.desc("wind_speed_kt"), F.desc("lat"), F.desc("lon"),
-             F.desc("status"), F.desc("storm_name")]
-    return keep_first(typed, ["storm_id", "pub_date"], order)
+    return typed.where(F.col("pub_date").isNotNull())
+
+
+def clean_advisories(raw: DataFrame) -> DataFrame:
+    """One typed row per (storm_id, pub_date): the newest ingested_at wins, then the higher feed_id."""
+    return keep_first(typed_advisories(raw), ["storm_id", "pub_date"], [F.desc(c) for c in ADVISORY_ORDER])
 
 
 def clean_best_track(raw: DataFrame) -> DataFrame:

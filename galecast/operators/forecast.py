@@ -11,8 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.operators.dedup import keep_first
-from galecast.operators.features import FEATURE_COLUMNS, next_week_label
+from galecast.operators.features import FEATURE_COLUMNS, STORM_FEATURES, next_week_label
 from galecast.operators.ml import complete_cases
+from galecast.operators.ordered import with_global_position
+
+#: Inputs whose part in a forecast is measured, with the features that each stands for.
+INPUTS = {**{c: [c] for c in FEATURE_COLUMNS}, "all_storm_features": STORM_FEATURES}
 
 
 def forecast_rows(gold: DataFrame) -> DataFrame:
@@ -50,3 +54,21 @@ def weekly_folds(rows: DataFrame, k: int = 5) -> DataFrame:
     tested = F.array_distinct(F.flatten(F.collect_set(F.when(F.col("role") == "test", F.col("labels"))).over(Window.partitionBy("fold"))))
     usable = roles.withColumn("tested", tested).where(F.size("tested") > 1).select("week", "fold", "role")
     return rows.join(usable, "week")
+
+
+def shuffled_inputs(rows: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """The rows once for each of INPUTS and ``repeat``, with that input's values dealt anew among all rows.
+
+    Each row gives its values to one other, and features of one input stay
+    together.  Both orders of a repeat hold the same number of rows, so giver
+    and receiver meet by position.  One order serves all inputs of a repeat.
+    """
+    base = rows.select("series", "period", "label", *[F.col(c).cast("double") for c in FEATURE_COLUMNS])
+    repeated = base.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+    keys = [F.col(c) for c in ("repeat", "series", "period")]
+    receivers = with_global_position(repeated, keys)
+    givers = with_global_position(repeated, [keys[0], F.xxhash64(F.lit(seed), *keys), *keys[1:]])
+    met = receivers.join(givers.select("_pos", F.struct(*FEATURE_COLUMNS).alias("given")), "_pos")
+    versions = [F.struct(F.lit(name).alias("input"), *[(F.col(f"given.{c}") if c in changed else F.col(c)).alias(c) for c in FEATURE_COLUMNS])
+                for name, changed in INPUTS.items()]
+    return met.select("repeat", "label", F.inline(F.array(*versions)))

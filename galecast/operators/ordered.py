@@ -77,3 +77,20 @@ def with_previous(df: DataFrame, order: Sequence[Column], cols: Sequence[str], p
     pos = with_global_position(df, order, num_partitions)
     prev = pos.select((F.col("_pos") + 1).alias("_pos"), *[F.col(c).alias(prefix + c) for c in cols])
     return pos.join(prev, "_pos", "left")
+
+
+def with_running_sum(df: DataFrame, group: Sequence[str], order: str, value: str, name: str,
+                     num_partitions: int | None = None) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over this and all earlier rows of the group in ``order``.
+
+    Rows need a distinct ``order`` within their group, and groups no nulls.
+    One large group is spread over tasks.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = fixed(df.repartitionByRange(n, *group, order).withColumn("_pid", F.spark_partition_id()))
+    within = Window.partitionBy("_pid", *group).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranged.groupBy("_pid", *group).agg(F.sum(value).alias("_total"))
+               .withColumn("_before", F.coalesce(F.sum("_total").over(earlier), F.lit(0))).drop("_total"))
+    return (ranged.withColumn(name, F.sum(value).over(within)).join(offsets, ["_pid", *group])
+            .withColumn(name, F.col(name) + F.col("_before")).drop("_pid", "_before"))

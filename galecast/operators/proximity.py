@@ -127,20 +127,20 @@ def total_capacity(facilities: DataFrame) -> DataFrame:
 
 
 def weekly_capacity_at_risk(points: DataFrame, facilities: DataFrame,
-                            radius_km: float = DEFAULT_RADIUS_KM) -> DataFrame:
-    """Per week with a pair: distinct facilities in range, their capacity and
-    its share of total capacity.  A facility counts once a week."""
+                            radius_km: float = DEFAULT_RADIUS_KM, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per week with a pair, and value of ``by``: distinct facilities in range, their
+    capacity and its share of total capacity.  A facility counts once a week."""
     weekly_pts = points.withColumn("week", week_start(F.col("pub_date")))
-    pairs = proximity_pairs(weekly_pts, facilities, radius_km, point_cols=("week",), site_cols=("refinery_id",))
+    pairs = proximity_pairs(weekly_pts, facilities, radius_km, point_cols=("week", *by), site_cols=("refinery_id",))
     # Facilities are unique per refinery_id, so the distinct (week, facility)
     # pairs carry one capacity each; the partial aggregate collapses repeats
     # before the shuffle.
-    per = pairs.select("week", "refinery_id").distinct()
+    per = pairs.select("week", *by, "refinery_id").distinct()
     caps = facilities.select("refinery_id", "capacity_bpd")
     total = total_capacity(facilities).select("total_capacity").scalar()
     return (per.join(caps, "refinery_id")
-            .groupBy("week").agg(F.count(F.lit(1)).alias("n_facilities"),
-                                 F.sum("capacity_bpd").alias("capacity_at_risk"))
+            .groupBy("week", *by).agg(F.count(F.lit(1)).alias("n_facilities"),
+                                      F.sum("capacity_bpd").alias("capacity_at_risk"))
             .withColumn("refinery_capacity_at_risk_pct", F.col("capacity_at_risk") / total))
 
 

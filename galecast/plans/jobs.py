@@ -13,12 +13,12 @@ import uuid
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, DoubleType, IntegerType, LongType, MapType, StringType, StructField,
                                StructType, TimestampType, DateType)
 
-from galecast.lake import Lake, path_exists
+from galecast.lake import Lake, list_children, path_exists
 from galecast.operators import clean, features, forecast, ml, serving
 from galecast.plans.stages import Inputs
 from galecast.sources import advisories, best_track, prices
@@ -55,6 +55,10 @@ METRICS_SCHEMA = StructType([
     StructField("n_folds", IntegerType()), StructField("mean_auc", DoubleType()),
     StructField("mean_precision", DoubleType()), StructField("mean_recall", DoubleType())])
 
+DRIVER_SCHEMA = "input string, fold int, n_test bigint, auc double, shuffled_auc double, importance double"
+RETRAIN_SCHEMA = ("run_date date, n_train bigint, n_test bigint, n_spikes bigint, live_auc double, candidate_auc double, "
+                  "promoted boolean")
+
 
 def _counts(spark: SparkSession, name_col: str, value_col: str, rows: list[tuple[str, int]]) -> DataFrame:
     schema = StructType([StructField(name_col, StringType()), StructField(value_col, LongType())])
@@ -344,3 +348,68 @@ def forecast_backtest(gold: DataFrame, lake: Lake | None, as_of: dt.datetime, k:
     per_fold = _fit_folds(forecast.weekly_folds(forecast.forecast_rows(gold), k), params, threshold, seed)
     _log_backtest(per_fold, lake, as_of)
     return per_fold
+
+
+def forecast_drivers(gold: DataFrame, k: int = 5, repeats: int = 5, params: dict | None = None,
+                     seed: int = ml.DEFAULT_SEED) -> DataFrame:
+    """How much AUC the newest fold's forecasts lose when one input's values are shuffled among its test rows.
+
+    The model is fitted once.  All shuffled versions are scored together, so
+    the number of jobs doesn't grow with inputs and repeats.
+    """
+    folds = forecast.weekly_folds(forecast.forecast_rows(gold), k).persist(StorageLevel.MEMORY_AND_DISK)
+    newest = folds.agg(F.max("fold")).first()[0]
+    if newest is None:
+        return gold.sparkSession.createDataFrame([], DRIVER_SCHEMA)
+    part = folds.where(F.col("fold") == newest)
+    model = ml.fit_classifier(part.where("role = 'train'"), params or ml.BACKTEST_PARAMS, seed)
+    test = part.where("role = 'test'")
+    plain = ml.roc_auc(ml.score(model, test, "p"), "p").select((F.col("n_pos") + F.col("n_neg")).alias("n_test"), "auc").first()
+    shuffled = ml.roc_auc(ml.score(model, forecast.shuffled_inputs(test, repeats, seed), "p"), "p", group=["input", "repeat"])
+    folds.unpersist()
+    return shuffled.groupBy("input").agg(F.avg("auc").alias("shuffled_auc")).select(
+        "input", F.lit(newest).cast("int").alias("fold"), F.lit(plain["n_test"]).cast("long").alias("n_test"),
+        F.lit(plain["auc"]).alias("auc"), "shuffled_auc", (F.lit(plain["auc"]) - F.col("shuffled_auc")).alias("importance"))
+
+
+def live_forecaster(lake: Lake, before: dt.date | None = None) -> str | None:
+    """Path of the forecaster promoted last, by a run earlier than ``before``."""
+    root = lake.path("models", "forecaster")
+    dates = [c for c in list_children(lake.spark, root) if before is None or c < before.isoformat()]
+    return f"{root}/{dates[-1]}" if dates else None
+
+
+def forecast_retrain(gold: DataFrame, lake: Lake, runs: int = 3, params: dict | None = None,
+                     seed: int = ml.DEFAULT_SEED) -> DataFrame:
+    """Retrain the forecaster on the first of each of the newest ``runs`` months.
+
+    A run sees the rows whose outcome was known by then.  The last year of
+    them tests the new model and the live one; the better one is live from
+    then on.  Promoted models are kept by run date, so a repeated run meets
+    the same live model.  Runs with too few rows, or one kind of outcome in
+    the test year, are skipped.
+    """
+    following = F.lead("period").over(Window.partitionBy("series").orderBy("period"))
+    rows = forecast.forecast_rows(gold.withColumn("known_from", following)).persist(StorageLevel.MEMORY_AND_DISK)
+    months = rows.select(F.max(F.trunc("period", "month")).alias("m")).select(
+        F.transform(F.sequence(F.lit(runs - 1), F.lit(0), F.lit(-1)), lambda i: F.add_months("m", -i)).alias("dates")).first()
+    reports = []
+    for run_date in [d for d in months["dates"] if d is not None]:
+        known = rows.where(F.col("known_from") < F.lit(run_date))
+        is_test = F.col("period") >= F.add_months(F.lit(run_date), -12)
+        n = known.agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"),
+                      F.count_if(is_test & (F.col("label") == 1)).alias("spikes")).first()
+        if n["train"] < ml.MIN_TRAIN_ROWS or n["spikes"] in (0, n["test"]):
+            continue
+        test = known.where(is_test)
+        auc = lambda model: ml.roc_auc(ml.score(model, test, "p"), "p").first()["auc"]
+        live = live_forecaster(lake, run_date)
+        live_auc = auc(load_model(live)) if live else None
+        candidate = ml.fit_classifier(known.where(~is_test), params, seed)
+        candidate_auc = auc(candidate)
+        promoted = live_auc is None or candidate_auc > live_auc
+        if promoted:
+            candidate.write().overwrite().save(f"{lake.path('models', 'forecaster')}/{run_date.isoformat()}")
+        reports.append((run_date, n["train"], n["test"], n["spikes"], live_auc, candidate_auc, promoted))
+    rows.unpersist()
+    return gold.sparkSession.createDataFrame(reports, RETRAIN_SCHEMA)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from galecast.functions import casts, geo, text, timefmt, weather as wx
 from galecast.lake import Lake
-from galecast.operators import aftermath, clean, features, ml, outlook, proximity, serving
+from galecast.operators import aftermath, clean, drift, features, hindsight, ml, outlook, proximity, serving
 from galecast.plans import jobs
 from galecast.plans.stages import Inputs
 from galecast.session import shared_dir
@@ -476,6 +476,29 @@ def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.forecast_backtest(inp.gold(), Lake.for_run(spark, "forecast_backtest"), inp.as_of)
 
 
+def forecast_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the forecast of next week's spikes loses when each of its inputs is shuffled."""
+    return jobs.forecast_drivers(Inputs(spark, folder).gold())
+
+
+def forecast_retrain(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retraining of the forecaster; a new model goes live only if it does better on the last year."""
+    return jobs.forecast_retrain(Inputs(spark, folder).gold(), Lake.for_run(spark, "forecast_retrain"))
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows with the prices and features that were known when each week was first reported."""
+    inp = Inputs(spark, folder)
+    return hindsight.point_in_time_features(inp.raw_prices(), inp.silver_prices(), inp.raw_advisories(), inp.silver_history(),
+                                            inp.silver_facilities())
+
+
+def signal_input_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each month's logged model inputs have moved from the training rows."""
+    inp = Inputs(spark, folder)
+    return drift.signal_input_drift(inp.table("signal_log"), inp.gold())
+
+
 def signal_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score the newest feature row with the saved model, if there is one, and log a BUY or WAIT signal."""
     inp = Inputs(spark, folder)
@@ -719,3 +742,11 @@ def stream_buy_alerts(spark: SparkSession, folder: str) -> DataFrame:
     from galecast.streaming import jobs as sj
     Inputs(spark, folder)
     return sj.stream_buy_alerts(spark, _landed(folder, "signal_log"), Lake.for_run(spark, "stream_buy_alerts"))
+
+
+def stream_facility_watch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every spell that streamed storms spend within reach of a facility, with an alert as each begins."""
+    from galecast.streaming import jobs as sj
+    inp = Inputs(spark, folder)
+    return sj.stream_facility_watch(spark, _landed(folder, "advisory_feeds"), inp.silver_facilities(),
+                                    Lake.for_run(spark, "stream_facility_watch"))

@@ -7,11 +7,13 @@ import datetime as dt
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from galecast.lake import Lake, list_children, path_exists
 from galecast.operators import clean, features, serving
 from galecast.operators.dedup import keep_first
+from galecast.operators.proximity import DEFAULT_RADIUS_KM
+from galecast.operators.watch import facility_spells
 from galecast.plans import jobs
 from galecast.functions.casts import as_date
 from galecast.functions.timefmt import week_start
@@ -103,9 +105,11 @@ class KeyedBatches:
         if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
             self._write(self._resolved(), "merged", batch_id)
 
-    def _resolved(self, key=None) -> DataFrame:
+    def _resolved(self, key=None, among: DataFrame | None = None, before: int | None = None) -> DataFrame:
         root = self.lake.path("serving", self.name)
         written = [c for c in list_children(self.lake.spark, root) if path_exists(self.lake.spark, f"{root}/{c}/_SUCCESS")]
+        if before is not None:
+            written = [c for c in written if int(c.partition("=")[2]) < before]
         merged = max((c for c in written if c.startswith("merged=")), default="merged=")
         folders = [c for c in written if c == merged or c.startswith("batch=") and c[6:] > merged[7:]]
         schema = StructType([*self.schema.fields, *flat_schema("added bigint, bucket int").fields])
@@ -114,12 +118,23 @@ class KeyedBatches:
             rows = rows.unionByName(self.lake.spark.read.schema(schema).parquet(f"{root}/{folder}"))
         if key is not None:
             rows = rows.where((F.col("bucket") == self._bucket(F.lit(key))) & (F.col(self.keys[0]) == key))
+        if among is not None:
+            wanted = among.select(self.keys[0], self._bucket(F.col(self.keys[0])).alias("bucket")).distinct()
+            rows = rows.join(wanted, [self.keys[0], "bucket"], "left_semi")
         return keep_first(rows, self.keys, [*self.order, F.asc("added")])
 
     def read(self, key=None) -> DataFrame:
         """One row per key; with ``key``, of that value of the first key column alone."""
         return self._resolved(key).select(*self.schema.fieldNames())
 
+    def read_among(self, rows: DataFrame, before: int | None = None) -> DataFrame:
+        """One row per key whose first column has a value that ``rows`` hold.
+
+        With ``before``, as the table was before that batch: a replayed batch
+        doesn't see what its first attempt added.
+        """
+        return self._resolved(among=rows, before=before).select(*self.schema.fieldNames())
+
 
 # -- ingest -------------------------------------------------------------------
 def stream_advisory_ingest(spark: SparkSession, source: str, lake: Lake, max_files: int | None = None) -> DataFrame:
@@ -330,3 +345,46 @@ def stream_buy_alerts(spark: SparkSession, source: str, lake: Lake, max_files: i
 
     _run(read_landed(spark, source, SIGNAL_LOG_SCHEMA, max_files), lake, "buy_alerts", handle)
     return lake.read_latest("serving", "buy_alerts", ALERT_SCHEMA)
+
+
+# -- storm watch --------------------------------------------------------------
+WATCH_POINT_SCHEMA = StructType(POINT_STATE_SCHEMA.fields[:-1])
+SPELL_SCHEMA = flat_schema("entered_at timestamp, last_seen_at timestamp, n_points bigint, peak_wind_kt int, "
+                           "min_distance_km double, ongoing boolean")
+SPELLS_SCHEMA = flat_schema("storm_id string, refinery_id string").add("spells", ArrayType(SPELL_SCHEMA))
+FACILITY_ALERT_SCHEMA = StructType(SPELLS_SCHEMA.fields[:2] + SPELL_SCHEMA.fields[:-1])
+
+
+def stream_facility_watch(spark: SparkSession, source: str, facilities: DataFrame, lake: Lake,
+                          radius_km: float = DEFAULT_RADIUS_KM, max_files: int | None = None) -> DataFrame:
+    """Keep every spell that storms spend within reach of facilities, and alert when one begins.
+
+    A batch reads the stored points of its own storms only and derives their
+    spells anew, so a late or corrected advisory may extend, join or split
+    them.  A storm that is within reach at its last position, and was not
+    before the batch, adds a row to ``facility_alerts``.  Replayed batches
+    replace what they wrote.
+    """
+    points = KeyedBatches(lake, "watch_points", WATCH_POINT_SCHEMA, ["storm_id", "pub_date"], [F.desc(c) for c in clean.ADVISORY_ORDER])
+    spells = KeyedBatches(lake, "facility_spells", SPELLS_SCHEMA, ["storm_id", "refinery_id"], [F.desc("added")])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = clean.clean_advisories(advisories.advisory_rows(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        points.add(seen, batch_id)
+        now = facility_spells(points.read_among(seen), facilities, radius_km).groupBy("storm_id", "refinery_id").agg(
+            F.sort_array(F.collect_list(F.struct(*SPELL_SCHEMA.fieldNames()))).alias("now"))
+        before = spells.read_among(seen, before=batch_id).withColumnRenamed("spells", "before")
+        # a corrected position may leave a pair without spells
+        none = F.array().cast(ArrayType(SPELL_SCHEMA))
+        both = now.join(before, ["storm_id", "refinery_id"], "full").withColumn("spells", F.coalesce("now", none))
+        both = both.persist(StorageLevel.MEMORY_AND_DISK)
+        last = F.try_element_at("spells", F.lit(-1))
+        was_near = F.coalesce(F.exists("before", lambda s: s["ongoing"]), F.lit(False))
+        alerts = both.where(last["ongoing"] & ~was_near).select("storm_id", "refinery_id", last.alias("spell"))
+        _write_batch(alerts.select("storm_id", "refinery_id", "spell.*"), lake, "serving", "facility_alerts", batch_id, FACILITY_ALERT_SCHEMA)
+        spells.add(both, batch_id)
+        both.unpersist()
+        seen.unpersist()
+
+    _run(read_landed(spark, source, FEED_SCHEMA, max_files), lake, "facility_watch", handle)
+    return spells.read().select("storm_id", "refinery_id", F.inline("spells"))

@@ -6,6 +6,7 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from galecast.lake import Lake
@@ -103,3 +104,55 @@ def test_backtest_reports_and_logs_folds(spark, gold):
     calm = gold.withColumns({"price_pct_change": F.lit(0.0), "label": F.lit(0)})
     assert jobs.forecast_backtest(calm, lake, AS_OF, params=SMALL).collect() == []
     assert lake.read("serving", "model_metrics").count() == 1
+
+
+def test_shuffled_inputs_keep_values_and_other_features(gold):
+    number = F.row_number().over(Window.orderBy("series", "period"))  # tells rows apart
+    test = forecast.forecast_rows(gold).where("week > '2029-09-01'").withColumns({"max_wind_kt": number, "price_7d_avg": number.cast("double")})
+    rows = forecast.shuffled_inputs(test, 2, 42).collect()
+    values = lambda found, columns: sorted(tuple(float(r[c]) for c in columns) for r in found)
+    plain = test.collect()
+    for name, changed in forecast.INPUTS.items():
+        kept = [c for c in FEATURE_COLUMNS if c not in changed] + ["label"]
+        dealt = [[r for r in rows if (r.input, r.repeat) == (name, i)] for i in (1, 2)]
+        for found in dealt:
+            assert values(found, changed) == values(plain, changed) and values(found, kept) == values(plain, kept)
+        if name == "max_wind_kt":
+            pairs = [values(found, ["price_7d_avg", *changed]) for found in (plain, *dealt)]
+            assert pairs[0] != pairs[1] != pairs[2] != pairs[0]
+
+
+def test_drivers_find_the_input_that_decides(gold):
+    rows = {r.input: r for r in jobs.forecast_drivers(gold, k=2, params=SMALL).collect()}
+    assert set(rows) == {*FEATURE_COLUMNS, "all_storm_features"}
+    newest = [x for x in forecast.weekly_folds(forecast.forecast_rows(gold), 2).collect() if x.fold == 1 and x.role == "test"]
+    for name, r in rows.items():
+        assert (r.fold, r.n_test) == (1, len(newest)) and r.auc > 0.95 and r.importance == pytest.approx(r.auc - r.shuffled_auc)
+        # in these made-up rows only the wind tells of the next price
+        assert r.importance > 0.2 if name in ("max_wind_kt", "all_storm_features") else abs(r.importance) < 0.1
+    calm = gold.withColumns({"price_pct_change": F.lit(0.0), "label": F.lit(0)})
+    assert jobs.forecast_drivers(calm, params=SMALL).collect() == []
+
+
+def test_retraining_keeps_the_better_forecaster(spark, gold):
+    lake = Lake(spark, tempfile.mkdtemp(prefix="galecast-lake-"))
+    # weeks before 2029-07 move to the year before, as a run tests a whole year
+    early = F.col("period") < F.lit(dt.date(2029, 7, 2))
+    rows = gold.withColumns({c: F.when(early, F.date_sub(c, 364)).otherwise(F.col(c)) for c in ("period", "week")})
+    reports = jobs.forecast_retrain(rows, lake, runs=2, params=SMALL).collect()
+    labelled = {(r.series, r.period): r.label for r in forecast.forecast_rows(rows).collect()}
+    later = lambda s, p: min(r.period for r in rows.collect() if r.series == s and r.period > p)
+    newest = max(p for _, p in labelled).replace(day=1)
+    assert [r.run_date for r in reports] == [(newest - dt.timedelta(1)).replace(day=1), newest]
+    outcome = {k: later(*k) for k in labelled}
+    for r in reports:
+        known = [k for k in labelled if outcome[k] < r.run_date]
+        test = [k for k in known if k[1] >= r.run_date.replace(year=r.run_date.year - 1)]
+        assert (r.n_train, r.n_test, r.n_spikes) == (len(known) - len(test), len(test), sum(labelled[k] for k in test))
+        assert r.promoted == (r.live_auc is None or r.candidate_auc > r.live_auc)
+    first, second = reports
+    assert first.live_auc is None and first.promoted and second.live_auc > 0.95
+    # an equally good candidate does not replace the live forecaster
+    assert jobs.live_forecaster(lake).endswith(str(second.run_date if second.promoted else first.run_date))
+    assert jobs.forecast_retrain(rows, lake, runs=2, params=SMALL).collect() == reports
+    assert jobs.forecast_retrain(rows.limit(0), lake, params=SMALL).collect() == []
