@@ -22,8 +22,10 @@ from galecast.llm.url_filters import Rule, build_cascade, judge_urls, url_host
 
 URL_RULES = [Rule("allow", "org", "/"), Rule("block", "example.org", "/es/"), Rule("block", "example.org", "/en/1"),
              Rule("allow", "com", "/fr/"), Rule("block", "com", "/de/")]
-#: Words in the name of hosts that are listed as unwanted.
-UNWANTED_HOSTS = "casino|adult|spam|free-bets"
+#: Query parameter of links that advertising campaigns hand out.
+CAMPAIGN_LINK = r"^[^#?]*\?([^#]*&)?utm_[a-z]+="
+#: Share of such links from which on a host is listed as living on promotion.
+PROMOTED_SHARE = 0.5
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +80,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether to allow or block each page, by rules for hosts and paths and a list of unwanted hosts."""
+    """Whether to allow or block each page, by rules for hosts and paths and a list of promoted hosts.
+
+    A host is listed if at least half of its pages were found through links of
+    advertising campaigns.  Pages without a host are never listed.
+    """
     pages = spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url")
-    hosts = pages.select(url_host(F.col("url")).alias("key"))
-    cascade = build_cascade(hosts.withColumn("listed", F.col("key").rlike(UNWANTED_HOSTS)))
+    promoted = F.avg(F.col("url").rlike(CAMPAIGN_LINK).cast("int")) >= PROMOTED_SHARE
+    hosts = pages.groupBy(url_host(F.col("url")).alias("key")).agg(promoted.alias("promoted"))
+    cascade = build_cascade(hosts.select("key", (F.col("promoted") & (F.col("key") != "")).alias("listed")))
     return judge_urls(pages, URL_RULES, cascade).select("page_id", "host", "path", "rule", "verdict")
 
 
