@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -393,20 +394,23 @@ def forecast_retrain(gold: DataFrame, lake: Lake, runs: int = 3, params: dict |
     rows = forecast.forecast_rows(gold.withColumn("known_from", following)).persist(StorageLevel.MEMORY_AND_DISK)
     months = rows.select(F.max(F.trunc("period", "month")).alias("m")).select(
         F.transform(F.sequence(F.lit(runs - 1), F.lit(0), F.lit(-1)), lambda i: F.add_months("m", -i)).alias("dates")).first()
-    reports = []
+    usable = []
     for run_date in [d for d in months["dates"] if d is not None]:
         known = rows.where(F.col("known_from") < F.lit(run_date))
         is_test = F.col("period") >= F.add_months(F.lit(run_date), -12)
         n = known.agg(F.count_if(~is_test).alias("train"), F.count_if(is_test).alias("test"),
                       F.count_if(is_test & (F.col("label") == 1)).alias("spikes")).first()
-        if n["train"] < ml.MIN_TRAIN_ROWS or n["spikes"] in (0, n["test"]):
-            continue
-        test = known.where(is_test)
+        if n["train"] >= ml.MIN_TRAIN_ROWS and n["spikes"] not in (0, n["test"]):
+            usable.append((run_date, n, known.where(~is_test), known.where(is_test)))
+    # only the comparisons depend on earlier runs, so all candidates are fitted at once
+    fit = inheritable_thread_target(lambda train: ml.fit_classifier(train, params, seed))
+    with ThreadPoolExecutor(max(1, len(usable))) as pool:
+        candidates = list(pool.map(fit, [train for _, _, train, _ in usable]))
+    reports = []
+    for (run_date, n, _, test), candidate in zip(usable, candidates):
         auc = lambda model: ml.roc_auc(ml.score(model, test, "p"), "p").first()["auc"]
         live = live_forecaster(lake, run_date)
-        live_auc = auc(load_model(live)) if live else None
-        candidate = ml.fit_classifier(known.where(~is_test), params, seed)
-        candidate_auc = auc(candidate)
+        live_auc, candidate_auc = auc(load_model(live)) if live else None, auc(candidate)
         promoted = live_auc is None or candidate_auc > live_auc
         if promoted:
             candidate.write().overwrite().save(f"{lake.path('models', 'forecaster')}/{run_date.isoformat()}")
