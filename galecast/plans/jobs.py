@@ -403,7 +403,7 @@ def forecast_retrain(gold: DataFrame, lake: Lake, runs: int = 3, params: dict |
         if n["train"] >= ml.MIN_TRAIN_ROWS and n["spikes"] not in (0, n["test"]):
             usable.append((run_date, n, known.where(~is_test), known.where(is_test)))
     # only the comparisons depend on earlier runs, so all candidates are fitted at once
-    fit = inheritable_thread_target(lambda train: ml.fit_classifier(train, params, seed))
+    fit = inheritable_thread_target(gold.sparkSession)(lambda train: ml.fit_classifier(train, params, seed))
     with ThreadPoolExecutor(max(1, len(usable))) as pool:
         candidates = list(pool.map(fit, [train for _, _, train, _ in usable]))
     reports = []
