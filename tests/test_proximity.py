@@ -157,3 +157,32 @@ def test_garbled_coordinates_pair_with_nothing(spark):
     near = proximity.proximity_pairs(pts, sites).where("storm_id = 'P0' OR refinery_id = 'R0'").collect()
     assert [(r.storm_id, r.refinery_id) for r in near] == [("P0", "R0")]
     assert [(r.storm_id, r.refinery_id) for r in proximity.storm_facility_exposure(pts, sites).where("refinery_id = 'R0'").collect()] == [("P0", "R0")]
+
+
+@pytest.mark.parametrize("exposure", [proximity.storm_first_contact, proximity.storm_facility_exposure])
+def test_storm_and_facility_pairs_are_not_shuffled(spark, exposure):
+    pts, sites = _random_case(7, 20, 10)
+    points = _points(spark, pts).withColumn("wind_speed_kt", F.lit(50))
+    plan = exposure(points, _sites(spark, sites))._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Join") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("radius", [20.0, 250.0, 600.0])
+def test_capacity_in_range_counts_each_facility_once(spark, radius):
+    rnd = random.Random(8)
+    pts, sites = _random_case(8)
+    # close together, so that whole blocks are in range of a cell
+    pts += [(rnd.choice(["S1", None]), p[1], rnd.uniform(28, 30), rnd.uniform(-95, -92)) for p in pts[:200]]
+    sites += [(f"D{i}", rnd.uniform(26, 32), rnd.uniform(-97, -90), 10.0 + i) for i in range(200)]
+    found, first = {}, {}
+    for storm, when, lat, lon in pts:
+        for rid, slat, slon, capacity in sites:
+            if None not in (lat, slat) and haversine(lat, lon, slat, slon) <= radius:
+                found.setdefault(storm, {})[rid] = capacity
+                first[storm] = min(when, first.get(storm, when))
+    want = {storm: (len(near), sum(near.values())) for storm, near in found.items()}
+    points, facilities = _points(spark, pts), _sites(spark, sites)
+    got = {r.storm_id: (r.n_facilities, r.capacity_at_risk) for r in proximity.capacity_in_range(points, facilities, ("storm_id",), radius).collect()}
+    assert got == want
+    rows = proximity.storm_capacity_exposure(points, facilities, radius).collect()
+    assert {r.storm_id: (r.n_facilities, r.capacity_at_risk, r.first_in_range) for r in rows} == {s: (*want[s], first[s]) for s in want}
