@@ -7,6 +7,9 @@ never collected to the Spark driver, which only loops over backtest folds.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -23,6 +26,8 @@ MIN_TRAIN_ROWS = 10
 # Boosted-tree settings of the production model and of each backtest fold.
 TRAIN_PARAMS = dict(maxIter=200, maxDepth=5, stepSize=0.05, subsamplingRate=0.8, featureSubsetStrategy="0.8")
 BACKTEST_PARAMS = dict(maxIter=100, maxDepth=4, stepSize=0.1)
+# A tree takes a job for each of its levels, and a job's cost is mostly its number of tasks until each has this many rows.
+ROWS_PER_TASK = 50_000
 
 
 def complete_cases(gold: DataFrame) -> DataFrame:
@@ -53,11 +58,24 @@ def _as_double_features(df: DataFrame) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, params: dict | None = None, seed: int = DEFAULT_SEED) -> PipelineModel:
-    """Fit assembler + boosted trees on rows with the seven features and label."""
+    """Fit assembler + boosted trees on rows with the seven features and label.
+
+    ``train`` is read twice, so it had better be persisted.
+    """
+    train = train.coalesce(train.count() // ROWS_PER_TASK + 1)
     gbt = GBTClassifier(labelCol="label", featuresCol="features", seed=seed, **(params or TRAIN_PARAMS))
     return Pipeline(stages=[_assembler(), gbt]).fit(_as_double_features(train))
 
 
+def fit_classifiers(trains: list[DataFrame], params: dict | None = None, seed: int = DEFAULT_SEED) -> list[PipelineModel]:
+    """A model for each of ``trains``, fitted at the same time: short jobs of one fit leave most cores idle."""
+    if not trains:
+        return []
+    fit = inheritable_thread_target(trains[0].sparkSession)(lambda train: fit_classifier(train, params, seed))
+    with ThreadPoolExecutor(len(trains)) as pool:
+        return list(pool.map(fit, trains))
+
+
 def score(model: PipelineModel, rows: DataFrame, out: str = "probability") -> DataFrame:
     """Adds ``out``: the model's probability of label 1."""
     scored = model.transform(_as_double_features(rows))

@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -287,10 +286,10 @@ def _fit_folds(folds: DataFrame, params: dict | None, threshold: float, seed: in
     """A new model for each fold, with the metrics of its test rows."""
     folds = folds.persist(StorageLevel.MEMORY_AND_DISK)
     fold_ids = [r["fold"] for r in folds.select("fold").distinct().orderBy("fold").collect()]
+    parts = [folds.where(F.col("fold") == i) for i in fold_ids]
+    models = ml.fit_classifiers([part.where(F.col("role") == "train") for part in parts], params or ml.BACKTEST_PARAMS, seed)
     results = []
-    for i in fold_ids:
-        part = folds.where(F.col("fold") == i)
-        model = ml.fit_classifier(part.where(F.col("role") == "train"), params or ml.BACKTEST_PARAMS, seed)
+    for i, part, model in zip(fold_ids, parts, models):
         test = ml.score(model, part.where(F.col("role") == "test"), "p")
         m = ml.threshold_metrics(test, "p", threshold).select("precision", "recall")
         auc = ml.roc_auc(test, "p").select("auc")
@@ -403,9 +402,7 @@ def forecast_retrain(gold: DataFrame, lake: Lake, runs: int = 3, params: dict |
         if n["train"] >= ml.MIN_TRAIN_ROWS and n["spikes"] not in (0, n["test"]):
             usable.append((run_date, n, known.where(~is_test), known.where(is_test)))
     # only the comparisons depend on earlier runs, so all candidates are fitted at once
-    fit = inheritable_thread_target(gold.sparkSession)(lambda train: ml.fit_classifier(train, params, seed))
-    with ThreadPoolExecutor(max(1, len(usable))) as pool:
-        candidates = list(pool.map(fit, [train for _, _, train, _ in usable]))
+    candidates = ml.fit_classifiers([train for _, _, train, _ in usable], params, seed)
     reports = []
     for (run_date, n, _, test), candidate in zip(usable, candidates):
         auc = lambda model: ml.roc_auc(ml.score(model, test, "p"), "p").first()["auc"]

@@ -138,3 +138,15 @@ def test_train_save_reload_and_signal(spark, data_dir):
     assert unknown.features["price_pct_change"] is None and 0 <= unknown.probability <= 1
     with pytest.raises(ValueError):
         jobs.train_classifier(gold.limit(5), path + "x", small)
+
+
+def test_few_rows_are_fitted_in_few_tasks(spark):
+    rows = spark.range(0, 400, numPartitions=40).select(
+        *[(F.col("id") % (i + 2)).cast("double").alias(c) for i, c in enumerate(ml.FEATURE_COLUMNS)], (F.col("id") % 2).cast("int").alias("label"))
+    spark.sparkContext.setJobGroup("few_tasks", "fit")
+    ml.fit_classifier(rows, dict(maxIter=2, maxDepth=2))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("few_tasks") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [s.numTasks for s in stages if s and "RandomForest" in s.name]
+    assert tasks and set(tasks) == {1}
