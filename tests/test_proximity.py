@@ -188,7 +188,7 @@ def test_capacity_in_range_counts_each_facility_once(spark, radius):
     assert {r.storm_id: (r.n_facilities, r.capacity_at_risk, r.first_in_range) for r in rows} == {s: (*want[s], first[s]) for s in want}
 
 
-@pytest.mark.parametrize("measure", [proximity.weekly_capacity_at_risk])
+@pytest.mark.parametrize("measure", [proximity.weekly_capacity_at_risk, proximity.storm_capacity_exposure])
 def test_capacity_does_not_list_pairs_of_points_and_facilities(spark, measure):
     pts, sites = _random_case(9, 20, 10)
     plan = measure(_points(spark, pts), _sites(spark, sites))._jdf.queryExecution().optimizedPlan().toString()
