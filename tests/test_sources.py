@@ -133,4 +133,4 @@ def test_signals_need_a_model_and_bear_missing_features(spark, data_dir, lake):
     jobs.train_classifier(gold, path, params=dict(maxIter=2, maxDepth=2))
     newest = gold.withColumn("price_pct_change", F.lit(None).cast("double"))
     row = jobs.signal_job(newest, path, lake, DEFAULT_AS_OF).collect()
-    assert len(row) == 1 and row[0].features["price_pct_change"] == 0.0 and row[0].signal in ("BUY", "WAIT")
+    assert len(row) == 1 and row[0].features["price_pct_change"] is None and row[0].signal in ("BUY", "WAIT")
