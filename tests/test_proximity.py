@@ -194,3 +194,20 @@ def test_capacity_does_not_list_pairs_of_points_and_facilities(spark, measure):
     plan = measure(_points(spark, pts), _sites(spark, sites))._jdf.queryExecution().optimizedPlan().toString()
     # a join that tests distances, other than to any of a list, makes a row for each point and facility
     assert not [line for line in plan.splitlines() if "Join" in line and "ASIN(" in line.partition("exists(")[0]]
+
+
+def test_capacity_in_range_gathers_no_points_for_each_block_of_facilities(spark):
+    pts, sites = _random_case(9, 20, 10)
+    plan = proximity.weekly_capacity_at_risk(_points(spark, pts), _sites(spark, sites))._jdf.queryExecution().optimizedPlan().toString()
+    assert "collect_list" not in plan
+
+
+def test_capacity_in_range_of_many_points_in_one_week(spark):
+    import datetime as dt
+    rnd = random.Random(10)
+    pts = [(f"S{i}", dt.datetime(2030, 1, 1), rnd.uniform(24, 27), rnd.uniform(-95, -90)) for i in range(20_000)]
+    sites = [(f"R{i}", rnd.uniform(26, 31), rnd.uniform(-97, -88), 1.0 + i) for i in range(60)]
+    want = {rid for rid, slat, slon, _ in sites if any(haversine(p[2], p[3], slat, slon) <= 250.0 for p in pts)}
+    row, = proximity.capacity_in_range(_points(spark, pts).withColumn("week", F.col("pub_date").cast("date")), _sites(spark, sites), ("week",)).collect()
+    assert 0 < row.n_facilities < len(sites)
+    assert (row.n_facilities, row.capacity_at_risk) == (len(want), sum(s[3] for s in sites if s[0] in want))
