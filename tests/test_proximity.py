@@ -159,6 +159,14 @@ def test_garbled_coordinates_pair_with_nothing(spark):
     assert [(r.storm_id, r.refinery_id) for r in proximity.storm_facility_exposure(pts, sites).where("refinery_id = 'R0'").collect()] == [("P0", "R0")]
 
 
+def test_a_point_is_copied_to_few_blocks_of_facilities(spark):
+    size = proximity._planar_block(250_000.0)
+    every_25_km = spark.range(40).select((F.col("id") * 25_000.0).alias("x")).join(spark.range(40).select((F.col("id") * 25_000.0).alias("y")))
+    sites = every_25_km.select(F.floor(F.col("x") / size).alias("_bx"), F.floor(F.col("y") / size).alias("_by"))
+    copies = proximity._planar_neighbours(sites).groupBy("_cx", "_cy").count()
+    assert copies.agg(F.max("count")).first()[0] == 9
+
+
 @pytest.mark.parametrize("exposure", [proximity.storm_first_contact, proximity.storm_facility_exposure])
 def test_storm_and_facility_pairs_are_not_shuffled(spark, exposure):
     pts, sites = _random_case(7, 20, 10)
