@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from galecast.lake import Lake
 from galecast.plans import jobs, queries
@@ -111,3 +112,10 @@ def test_only_real_advisories_rebuild_features(spark, folder):
     inp.table("advisory_feeds").where("feed_id > 2").write.parquet(quiet)
     assert sj.stream_gated_refresh(spark, quiet + "*", inp, Lake.for_run(spark, "test_quiet")).count() == 0
     assert queries.stream_price_ingest(spark, folder).count() == 4
+
+
+def test_documents_of_one_file_are_parsed_in_many_tasks(spark, tmp_path):
+    for name, key in (("advisory_feeds", "feed_id"), ("price_payloads", "payload_id")):
+        spark.range(200).select(F.col("id").alias(key), F.lit("").alias("body")).coalesce(1).write.parquet(str(tmp_path / f"{name}.parquet"))
+        dealt = Inputs(spark, str(tmp_path)).table(name).groupBy(F.spark_partition_id()).count().collect()
+        assert len(dealt) > 1 and sum(r["count"] for r in dealt) == 200
